@@ -19,6 +19,7 @@ from cardwatch.functions import file_day, ts_literal
 from cardwatch.operators import facts as fact_ops
 from cardwatch.operators import incremental, scd2
 from cardwatch.operators.joins import join_point_in_time
+from cardwatch.session import new_job_folder
 from cardwatch.sources.tables import read_table
 
 FEED_TABLES = {"transactions": "feed_transactions", "blacklist": "feed_blacklist",
@@ -45,9 +46,10 @@ def as_time(value) -> _dt.datetime:
 class TableInputs:
     """Lazy access to the tables of one folder and to what the operators derive from them."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, work_dir: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._work_dir = work_dir
         self._tables: dict[str, DataFrame] = {}
         self._derived: dict[tuple, DataFrame] = {}
 
@@ -57,11 +59,27 @@ class TableInputs:
             self._tables[name] = read_table(self.spark, self.tables_dir, name)
         return self._tables[name]
 
+    @property
+    def work_dir(self) -> str:
+        if self._work_dir is None:
+            self._work_dir = new_job_folder(self.spark, "inputs")
+        return self._work_dir
+
     def _memo(self, key: tuple, build):
         if key not in self._derived:
             self._derived[key] = build()
         return self._derived[key]
 
+    def _stored(self, key: tuple, build):
+        """``build()`` written once under the work folder and read back: later plans start from
+        a short, sized table instead of repeating the whole derivation."""
+        def write_and_read():
+            name = "-".join(str(k).replace(" ", "_").replace(":", "") for k in key)
+            path = f"{self.work_dir}/{name}"
+            build().write.mode("overwrite").parquet(path)
+            return self.spark.read.parquet(path)
+        return self._memo(("stored", *key), write_and_read)
+
     # Feeds ---------------------------------------------------------------------------------
 
     def feed(self, kind: str, last_day=None, day=None) -> DataFrame:
@@ -75,12 +93,12 @@ class TableInputs:
 
     def transactions(self, last_day=None) -> DataFrame:
         """The transactions fact as loading the files up to ``last_day`` leaves it."""
-        return self._memo(("transactions", last_day), lambda: fact_ops.first_transactions(
+        return self._stored(("transactions", last_day), lambda: fact_ops.first_transactions(
             self.feed("transactions", last_day)).drop("file_day"))
 
     def blacklist(self, last_day=None) -> DataFrame:
         """The blacklist fact as loading the workbooks up to ``last_day`` leaves it."""
-        return self._memo(("blacklist", last_day), lambda: fact_ops.first_blacklist_entries(
+        return self._stored(("blacklist", last_day), lambda: fact_ops.first_blacklist_entries(
             self.feed("blacklist", last_day)).drop("file_day"))
 
     def terminal_history(self, last_day=None) -> DataFrame:
@@ -88,7 +106,7 @@ class TableInputs:
         def build():
             snaps = self.feed("terminals", last_day).withColumn("file_day", file_day("file_name"))
             return scd2.history_from_snapshots(snaps, TERMINALS)
-        return self._memo(("terminals", last_day), build)
+        return self._stored(("terminals", last_day), build)
 
     # Sources and histories -------------------------------------------------------------------
 
@@ -125,7 +143,7 @@ class TableInputs:
         def build():
             live = scd2.renamed(self.source(dim), dim).select(dim.key)
             return scd2.soft_delete_at_run(self.history_after_changes(dim), live, dim, as_time(run_ts))
-        return self._memo(("loaded", dim.name, str(run_ts)), build)
+        return self._stored(("loaded", dim.name, str(run_ts)), build)
 
     def histories_after_load(self, run_ts) -> dict[str, DataFrame]:
         return {name: self.history_after_load(d, run_ts) for name, d in SOURCE_DIMENSIONS.items()}
