@@ -33,6 +33,12 @@ JOB_OF = {
     "parse_decimal_comma": jobs.parse_decimal_comma,
     "parse_timestamp": jobs.parse_timestamp,
     "read_source_table": jobs.read_source_table,
+    "scd2_apply_changes": jobs.scd2_apply_changes,
+    "scd2_soft_delete": jobs.scd2_soft_delete,
+    "scd2_bootstrap": jobs.scd2_bootstrap,
+    "merge_equi_theta": jobs.merge_equi_theta,
+    "anti_join_known_keys": jobs.anti_join_known_keys,
+    "validate_transactions_feed": jobs.validate_transactions_feed,
 }
 
 
@@ -47,3 +53,27 @@ def test_job_matches_statement(spark, data_root, name, scale):
     got = bag(JOB_OF[name](spark, tables).collect())
     want = bag(duckdb_rows(tables, ORACLES[name]))
     assert got == want
+
+
+# Jobs that must cope with the dirty copy of the tables (nulls, repeated rows and keys).
+ODD_SAFE = ["project_rename", "filter_predicates", "watermark_lookup", "current_versions", "conditional_update",
+            "coalesce_default", "full_name", "trim_key", "shift_second", "capture_live_keys",
+            "incremental_extract", "max_change_time", "anti_join_missing_keys", "semi_join_in",
+            "merge_equi_theta", "anti_join_known_keys", "existence_join_or", "load_fact_blacklist",
+            "batch_date_from_filename", "feed_completeness", "max_event_time", "parse_decimal_comma",
+            "parse_timestamp", "read_source_table", "validate_transactions_feed", "scd2_apply_changes",
+            "scd2_soft_delete"]
+
+
+@pytest.mark.parametrize("name", ODD_SAFE)
+def test_job_matches_statement_on_dirty_tables(spark, data_root, name):
+    tables = f"{data_root}/odd"
+    got = bag(JOB_OF[name](spark, tables).collect())
+    want = bag(duckdb_rows(tables, ORACLES[name]))
+    assert got == want
+
+
+@pytest.mark.parametrize("name", ["load_fact_transactions", "scd2_bootstrap"])
+def test_conflicting_input_fails_the_job(spark, data_root, name):
+    with pytest.raises(Exception):
+        JOB_OF[name](spark, f"{data_root}/odd").collect()
