@@ -72,7 +72,7 @@ def checked_changes(changes: DataFrame, dim: Dimension, time_col: Column | None
     A NULL key, or two different rows with one key and change time, fail the job.
     """
     t = change_time() if time_col is None else time_col
-    ch = changes.select(dim.key, *dim.attributes, t.alias("_t")).dropDuplicates()
+    ch = changes.select(dim.key, *dim.attributes, t.alias("_t")).repartition(dim.key).dropDuplicates()
     per = ch.groupBy(dim.key, "_t").agg(F.count(F.lit(1)).alias("_n"),
                                        F.min(F.struct(*dim.attributes)).alias("_a"))
     key = F.when(F.col(dim.key).isNull(), F.raise_error(F.lit(f"change without {dim.key}"))) \
@@ -156,7 +156,7 @@ def snapshot_delete(history: DataFrame, snapshot: DataFrame, dim: Dimension, as_
 
 def checked_snapshot(snapshot: DataFrame, dim: Dimension) -> DataFrame:
     """Snapshot rows, identical rows once; two different rows for one key fail the job."""
-    snap = snapshot.select(*dim.columns).dropDuplicates()
+    snap = snapshot.select(*dim.columns).repartition(dim.key).dropDuplicates()
     per = snap.groupBy(dim.key).agg(F.count(F.lit(1)).alias("_n"),
                                     F.min(F.struct(*dim.attributes)).alias("_a"))
     key = F.when(F.col(dim.key).isNull(), F.raise_error(F.lit(f"snapshot row without {dim.key}"))) \
@@ -205,7 +205,7 @@ def history_from_snapshots(snapshots: DataFrame, dim: Dimension, day_col: str =
     version then ends one second before the next one starts.
     """
     snaps = snapshots.select(F.col(day_col).alias("_d"), *dim.columns)
-    per = snaps.dropDuplicates().groupBy("_d", dim.key).agg(
+    per = snaps.repartition(dim.key).dropDuplicates().groupBy("_d", dim.key).agg(
         F.count(F.lit(1)).alias("_n"), F.min(F.struct(*dim.attributes)).alias("_a"))
     key = F.when(F.col(dim.key).isNull(), F.raise_error(F.lit(f"snapshot row without {dim.key}"))) \
         .when(F.col("_n") > 1, F.raise_error(F.concat(

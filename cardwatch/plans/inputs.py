@@ -8,6 +8,7 @@ left them (``dim_*_hist``), the watermarks (``meta_loading``) and the daily feed
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardwatch import schemas
 from cardwatch.constants import SOURCE_DIMENSIONS, TERMINALS, Dimension
-from cardwatch.functions import file_day, ts_literal
+from cardwatch.functions import file_day, file_day_or_null
 from cardwatch.operators import facts as fact_ops
 from cardwatch.operators import incremental, scd2
 from cardwatch.operators.joins import join_point_in_time
@@ -82,14 +83,43 @@ class TableInputs:
 
     # Feeds ---------------------------------------------------------------------------------
 
+    @cached_property
+    def file_index(self) -> dict[str, dict[_dt.datetime, list[str]]]:
+        """Per feed, the file names of each file day.
+
+        One small job reads only the ``file_name`` column of the three feeds; the result has one
+        row per file, so it is bounded by the number of days times the number of feeds.
+        """
+        parts = [self.table(t).select(F.lit(kind).alias("kind"), "file_name").distinct()
+                 for kind, t in FEED_TABLES.items()]
+        names = parts[0].unionByName(parts[1]).unionByName(parts[2])
+        index: dict[str, dict[_dt.datetime, list[str]]] = {k: {} for k in FEED_TABLES}
+        for r in names.select("kind", "file_name", file_day_or_null("file_name").alias("d")).collect():
+            if r["d"] is not None:
+                index[r["kind"]].setdefault(r["d"], []).append(r["file_name"])
+        return index
+
+    def file_days(self, kind: str) -> list[_dt.datetime]:
+        return sorted(self.file_index[kind])
+
+    def files_of(self, kind: str, last_day=None, day=None) -> list[str] | None:
+        """Names of the feed's files dated ``day``, or up to ``last_day``; None for all files."""
+        if day is None and last_day is None:
+            return None
+        idx = self.file_index[kind]
+        if day is not None:
+            return sorted(idx.get(as_day(day), []))
+        last = as_day(last_day)
+        return sorted(n for d, names in idx.items() if d <= last for n in names)
+
     def feed(self, kind: str, last_day=None, day=None) -> DataFrame:
-        """Feed lines of files dated ``day``, or up to ``last_day``, or all."""
+        """Feed lines of files dated ``day``, or up to ``last_day``, or all.
+
+        The choice of files is an ``IN`` list of file names, which reaches the parquet scan.
+        """
         df = self.table(FEED_TABLES[kind])
-        if day is not None:
-            df = df.filter(file_day("file_name") == ts_literal(as_day(day)))
-        elif last_day is not None:
-            df = df.filter(file_day("file_name") <= ts_literal(as_day(last_day)))
-        return df
+        names = self.files_of(kind, last_day, day)
+        return df if names is None else df.filter(F.col("file_name").isin(names))
 
     def transactions(self, last_day=None) -> DataFrame:
         """The transactions fact as loading the files up to ``last_day`` leaves it."""
@@ -146,21 +176,35 @@ class TableInputs:
         return self._stored(("loaded", dim.name, str(run_ts)), build)
 
     def histories_after_load(self, run_ts) -> dict[str, DataFrame]:
-        return {name: self.history_after_load(d, run_ts) for name, d in SOURCE_DIMENSIONS.items()}
+        built = self.prepare(*[(lambda d=d: self.history_after_load(d, run_ts))
+                               for d in SOURCE_DIMENSIONS.values()])
+        return dict(zip(SOURCE_DIMENSIONS, built))
+
+    def prepare(self, *builds):
+        """Run independent builds (each writes its own table) as concurrent Spark jobs.
+
+        The pieces of a run's state are small next to the cluster and independent of each
+        other, so submitting them together keeps the executors busy instead of waiting on one
+        short job after another.
+        """
+        if len(builds) == 1:
+            return [builds[0]()]
+        with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+            return [f.result() for f in [pool.submit(b) for b in builds]]
 
     def enriched(self, last_day=None, run_ts=None, facts: DataFrame | None = None,
                  extra: list[str] | None = None) -> DataFrame:
         """Transactions of files up to ``last_day`` with the versions valid at their time."""
         run_ts = run_ts or DEFAULT_RUN_TS
-        h = self.histories_after_load(run_ts)
-        f = self.transactions(last_day) if facts is None else facts
-        return join_point_in_time(f, h["cards"], h["accounts"], h["clients"],
-                                  self.terminal_history(last_day), extra=extra)
+        builds = [*[(lambda d=d: self.history_after_load(d, run_ts)) for d in SOURCE_DIMENSIONS.values()],
+                  lambda: self.terminal_history(last_day)]
+        if facts is None:
+            builds.append(lambda: self.transactions(last_day))
+        clients, accounts, cards, terminals, *rest = self.prepare(*builds)
+        f = rest[0] if facts is None else facts
+        return join_point_in_time(f, cards, accounts, clients, terminals, extra=extra)
 
 
 # Run time of the first daily run of the feed period, which takes all source changes and removals.
 DEFAULT_RUN_TS = "2025-02-02 03:00:00"
 
-
-def lit_day(value):
-    return F.lit(as_day(value).strftime("%Y-%m-%d")).cast("date").cast("timestamp_ntz")

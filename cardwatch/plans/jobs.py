@@ -275,9 +275,7 @@ def append_sink(spark: SparkSession, tables_dir: str, rerun_day: str = LAST_FEED
     inputs = TableInputs(spark, tables_dir)
     folder = new_job_folder(spark, "append_sink")
     path = f"{folder}/fact_transactions"
-    days = [r[0] for r in inputs.feed("transactions").select(file_day("file_name").alias("d"))
-            .distinct().orderBy("d").collect()]
-    for d in [*days, as_day(rerun_day)]:
+    for d in [*inputs.file_days("transactions"), as_day(rerun_day)]:
         batch = fact_ops.first_transactions(inputs.feed("transactions", day=d))
         sinks.append_new_rows(spark, batch, path, schemas.FACT_TRANSACTIONS, key="trans_id",
                               load_day=d)
@@ -386,8 +384,7 @@ def terminal_history_replay(spark: SparkSession, tables_dir: str, last_day: str
     stays one day long)."""
     inputs = TableInputs(spark, tables_dir)
     folder = new_job_folder(spark, "terminal_history_replay")
-    days = [r[0] for r in inputs.feed("terminals", last_day).select(file_day("file_name").alias("d"))
-            .distinct().orderBy("d").collect()]
+    days = [d for d in inputs.file_days("terminals") if d <= as_day(last_day)]
     history = schemas.empty(spark, schemas.DIM_TERMINALS_HIST)
     path = None
     for d in days:

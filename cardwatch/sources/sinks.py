@@ -83,13 +83,18 @@ def replace_report_days(spark: SparkSession, rows: DataFrame, path: str, days: l
                         staging: str) -> None:
     """Replace the mart rows of each of ``days`` with the given rows, also when a day has none.
 
-    The rows are computed once into ``staging``; each day's partition is then overwritten from
-    there, so a day whose hits disappeared is emptied rather than left stale.
+    The rows are computed once into ``staging``; one dynamic partition overwrite then replaces
+    the days that have rows, and a day whose hits all disappeared is overwritten empty rather
+    than left stale.
     """
     overwrite(rows.to(schemas.REP_FRAUD), staging)
     staged = spark.read.parquet(staging)
+    present = {r[0] for r in staged.select(F.to_date("report_dt")).distinct().collect()}
+    write_report(staged, path)
+    empty = schemas.empty(spark, schemas.REP_FRAUD)
     for d in days:
-        overwrite(staged.filter(F.col("report_dt") == ts_literal(d)), f"{path}/report_day={d:%Y-%m-%d}")
+        if d.date() not in present:
+            overwrite(empty, f"{path}/report_day={d:%Y-%m-%d}")
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
