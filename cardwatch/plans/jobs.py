@@ -233,7 +233,7 @@ def load_fact_transactions(spark: SparkSession, tables_dir: str, last_day: str =
     folder = new_job_folder(spark, "fact_transactions")
     batch = fact_ops.first_transactions(inputs.feed("transactions", last_day))
     sinks.append_new_by_day(spark, batch, f"{folder}/fact_transactions", schemas.FACT_TRANSACTIONS,
-                            key="trans_id")
+                            key="trans_id", order_by="trans_date")
     return sinks.read_fact(spark, f"{folder}/fact_transactions", schemas.FACT_TRANSACTIONS)
 
 
@@ -278,7 +278,7 @@ def append_sink(spark: SparkSession, tables_dir: str, rerun_day: str = LAST_FEED
     for d in [*inputs.file_days("transactions"), as_day(rerun_day)]:
         batch = fact_ops.first_transactions(inputs.feed("transactions", day=d))
         sinks.append_new_rows(spark, batch, path, schemas.FACT_TRANSACTIONS, key="trans_id",
-                              load_day=d)
+                              load_day=d, order_by="trans_date")
     return sinks.read_fact(spark, path, schemas.FACT_TRANSACTIONS)
 
 

@@ -51,23 +51,30 @@ def stored_before(spark: SparkSession, path: str, schema: T.StructType, load_day
 
 
 def append_new_rows(spark: SparkSession, batch: DataFrame, path: str, schema: T.StructType, key: str,
-                    load_day: _dt.datetime) -> None:
+                    load_day: _dt.datetime, order_by: str | None = None) -> None:
     """Write the rows of ``batch`` whose ``key`` no earlier load stored, as partition ``load_day``.
 
-    Columns are matched by name. Re-running the same day rewrites the same partition.
+    Columns are matched by name. Re-running the same day rewrites the same partition. With
+    ``order_by``, each file is written sorted on that column, so its row-group statistics let
+    range filters on it (a report window on ``trans_date``) skip most of the fact.
     """
     existing = stored_before(spark, path, schema, load_day).select(key)
     new = batch.to(schema).join(existing, key, "left_anti")
+    if order_by:
+        new = new.sortWithinPartitions(order_by)
     overwrite(new, f"{path}/load_day={load_day:%Y-%m-%d}")
 
 
 def append_new_by_day(spark: SparkSession, batch: DataFrame, path: str, schema: T.StructType,
-                      key: str) -> None:
+                      key: str, order_by: str | None = None) -> None:
     """Write a batch that carries ``file_day`` (one row per key, from its earliest file) into a
-    fact partitioned by load day, in one job."""
+    fact partitioned by load day, in one job; ``order_by`` sorts each file as in
+    :func:`append_new_rows` (the writer's sort on ``load_day`` comes first either way)."""
     existing = read_fact(spark, path, schema).select(key)
     new = batch.join(existing, key, "left_anti")
     out = new.select(*schema.fieldNames(), F.to_date("file_day").alias("load_day"))
+    if order_by:
+        out = out.sortWithinPartitions("load_day", order_by)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_day").parquet(path))
 
