@@ -11,12 +11,12 @@ import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
-from cardwatch.constants import SOURCE_DIMENSIONS, TERMINALS, Dimension
-from cardwatch.functions import file_day, file_day_or_null
+from cardwatch.constants import CITY_HOP_MAX_GAP_SECONDS, SOURCE_DIMENSIONS, TERMINALS, Dimension
+from cardwatch.functions import file_day, file_day_or_null, ts_literal
 from cardwatch.operators import facts as fact_ops
 from cardwatch.operators import incremental, scd2
 from cardwatch.operators.joins import join_point_in_time
@@ -193,8 +193,9 @@ class TableInputs:
             return [f.result() for f in [pool.submit(b) for b in builds]]
 
     def enriched(self, last_day=None, run_ts=None, facts: DataFrame | None = None,
-                 extra: list[str] | None = None) -> DataFrame:
-        """Transactions of files up to ``last_day`` with the versions valid at their time."""
+                 extra: list[str] | None = None, where: Column | None = None) -> DataFrame:
+        """Transactions of files up to ``last_day`` (those meeting ``where``) with the versions
+        valid at their time."""
         run_ts = run_ts or DEFAULT_RUN_TS
         builds = [*[(lambda d=d: self.history_after_load(d, run_ts)) for d in SOURCE_DIMENSIONS.values()],
                   lambda: self.terminal_history(last_day)]
@@ -202,8 +203,23 @@ class TableInputs:
             builds.append(lambda: self.transactions(last_day))
         clients, accounts, cards, terminals, *rest = self.prepare(*builds)
         f = rest[0] if facts is None else facts
+        if where is not None:
+            f = f.filter(where)
         return join_point_in_time(f, cards, accounts, clients, terminals, extra=extra)
 
+    def report_input(self, first_day, last_day=None, run_ts=None) -> DataFrame:
+        """The enriched transactions a report of ``first_day`` to ``last_day`` reads: those days
+        and the hour before them, as loading the files up to ``last_day`` leaves them.
+
+        Written once, so the three rules share one join instead of each repeating it.
+        """
+        first, last = as_day(first_day), as_day(last_day or first_day)
+        lo = ts_literal(first - _dt.timedelta(seconds=CITY_HOP_MAX_GAP_SECONDS))
+        hi = ts_literal(last + _dt.timedelta(days=1))
+        return self._stored(
+            ("report_input", f"{first:%Y%m%d}", f"{last:%Y%m%d}", str(run_ts)),
+            lambda: self.enriched(last, run_ts, where=(F.col("trans_date") >= lo) & (F.col("trans_date") < hi)))
+
 
 # Run time of the first daily run of the feed period, which takes all source changes and removals.
 DEFAULT_RUN_TS = "2025-02-02 03:00:00"

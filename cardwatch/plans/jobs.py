@@ -520,14 +520,14 @@ def fraud_city_hop(spark: SparkSession, tables_dir: str, day: str = LAST_FEED_DA
     """Rule 3 for ``day``: another city less than an hour after the previous transaction."""
     inputs = TableInputs(spark, tables_dir)
     d = as_day(day)
-    return fraud.city_hop_rule(inputs.enriched(d), d)
+    return fraud.city_hop_rule(inputs.report_input(d), d)
 
 
 def union_rule_hits(spark: SparkSession, tables_dir: str, day: str = LAST_FEED_DAY) -> DataFrame:
     """The three rules' hits for ``day`` as one bag."""
     inputs = TableInputs(spark, tables_dir)
     d = as_day(day)
-    return fraud.fraud_report(inputs.enriched(d), inputs.blacklist(d), d)
+    return fraud.fraud_report(inputs.report_input(d), inputs.blacklist(d), d)
 
 
 def fraud_report(spark: SparkSession, tables_dir: str, day: str = LAST_FEED_DAY) -> DataFrame:
