@@ -129,16 +129,17 @@ def soft_delete(history: DataFrame, live_keys: DataFrame, dim: Dimension, close_
     cols = history_columns(dim)
     live = (live_keys.select(dim.key).filter(F.col(dim.key).isNotNull()).distinct()
             .withColumn("_live", F.lit(True)))
-    open_live = history.filter(is_open_live())
     rest = history.filter(~is_open_live()).select(*cols)
-    marked = open_live.join(live, dim.key, "left")
-    kept = marked.filter(F.col("_live").isNotNull()).select(*cols)
-    gone = marked.filter(F.col("_live").isNull())
-    closed = gone.withColumn("effective_to", _as_time(close_at)).select(*cols)
-    tombs = (gone.withColumn("effective_from", _as_time(tombstone_from))
-             .withColumn("effective_to", open_end())
-             .withColumn("deleted_flg", F.lit("Y")).select(*cols))
-    return rest.unionByName(kept).unionByName(closed).unionByName(tombs)
+    marked = history.filter(is_open_live()).join(live, dim.key, "left")
+    # One pass over the open live rows: a kept row stays as it is, a gone row becomes its closed
+    # version and its tombstone.
+    same = F.struct(*[F.col(c) for c in cols])
+    closed = F.struct(*[(_as_time(close_at) if c == "effective_to" else F.col(c)).alias(c) for c in cols])
+    overrides = {"effective_from": _as_time(tombstone_from), "effective_to": open_end(), "deleted_flg": F.lit("Y")}
+    tomb = F.struct(*[overrides.get(c, F.col(c)).alias(c) for c in cols])
+    versions = F.when(F.col("_live").isNotNull(), F.array(same)).otherwise(F.array(closed, tomb))
+    out = marked.select(F.explode(versions).alias("_v")).select("_v.*")
+    return rest.unionByName(out)
 
 
 def soft_delete_at_run(history: DataFrame, live_keys: DataFrame, dim: Dimension, run_ts) -> DataFrame:
