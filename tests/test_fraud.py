@@ -4,7 +4,8 @@ import datetime as dt
 
 from cardwatch.operators import fraud
 from cardwatch.operators.joins import with_terminal_versions
-from tests.helpers import ts
+from cardwatch.plans.inputs import TableInputs
+from tests.helpers import bag, ts
 
 D = dt.datetime(2025, 2, 10)
 ENRICHED = ("trans_id string, trans_date timestamp_ntz, card_num string, account_num string, "
@@ -74,3 +75,13 @@ def test_reference_city_rule_reports_second_change_ever(spark):
     assert ref([("2025-02-10 10:00:00", "A"), ("2025-02-10 10:30:00", "B")]) == []
     assert ref([("2025-02-09 10:00:00", "A"), ("2025-02-09 10:30:00", "B"), ("2025-02-09 10:50:00", "A"),
                 ("2025-02-10 10:00:00", "A"), ("2025-02-10 10:30:00", "B"), ("2025-02-10 10:50:00", "A")]) == []
+
+
+def test_day_report_from_its_window_equals_report_from_all_transactions(spark, small_tables):
+    inputs = TableInputs(spark, small_tables)
+    for day in (dt.datetime(2025, 2, 1), dt.datetime(2025, 2, 15)):
+        whole = fraud.fraud_report(inputs.enriched(day), inputs.blacklist(day), day)
+        window = fraud.fraud_report(inputs.report_input(day), inputs.blacklist(day), day)
+        got = bag(window.collect())
+        assert got == bag(whole.collect())
+        assert got
