@@ -94,7 +94,9 @@ def apply_changes(history: DataFrame, changes: DataFrame, dim: Dimension,
     """
     cols = history_columns(dim)
     ch = checked_changes(changes, dim, time_col)
-    small = fits_broadcast(ch)
+    # The raw batch bounds every table derived from it (one row per key and change time at
+    # most), and counting it needs no shuffle.
+    small = fits_broadcast(changes)
     keys = ch.select(dim.key).distinct()
     keys = F.broadcast(keys) if small else keys
     open_rows = history.filter(is_open())
