@@ -170,7 +170,8 @@ def similar_texts(spark: SparkSession, docs: DataFrame, similarity: float = 0.8,
     width = TREES * prefix_length(similarity, recall)
     likely = likely_links(sketches, similarity - 5 * (similarity * (1 - similarity) / width) ** 0.5)
     families = connected_components(tables, likely)
-    members = (texts.join(families, "node").groupBy("node")
+    # Families grow with the corpus: the join never sends them to every task, however small they are.
+    members = (texts.join(families.hint("merge"), "node").groupBy("node")
                .agg(F.first("root").alias("family"), F.first("text").alias("text")))
     members = tables.store(members)
     sizes = members.groupBy("family").agg(
@@ -217,7 +218,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, **settings) ->
     nodes = keyed.where("node IS NOT NULL").groupBy("node").agg(F.count("*").alias("copies"))
     grouped = (nodes.join(similar, "node", "left").where("copies > 1 OR root IS NOT NULL")
                .select("node", F.coalesce("root", "node").alias("root")))
-    rows = keyed.join(grouped, "node", "left")
+    rows = keyed.join(grouped.hint("merge"), "node", "left")
     first = (rows.where("root IS NOT NULL").groupBy("root")
              .agg(F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id")).alias("row")))
     return rows.where("root IS NULL").select("row.*").unionByName(first.select("row.*"))
