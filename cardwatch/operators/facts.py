@@ -52,11 +52,6 @@ def first_transactions(lines: DataFrame) -> DataFrame:
     return type_transactions(picked).select(*FACT_COLUMNS, "file_day")
 
 
-def new_transactions(batch: DataFrame, existing: DataFrame) -> DataFrame:
-    """Rows of the typed batch whose ``trans_id`` is not stored yet."""
-    return batch.join(existing.select("trans_id"), "trans_id", "left_anti")
-
-
 def first_blacklist_entries(lines: DataFrame) -> DataFrame:
     """One row per passport (exact text): the earliest date the earliest file gives it.
 

@@ -23,11 +23,6 @@ def watermark_lookup(meta: DataFrame, tablename: str) -> DataFrame:
         F.max("last_update").alias("last_update"))
 
 
-def watermark_value(meta: DataFrame, tablename: str):
-    """The watermark of ``tablename`` as a Python value, read once per run (the table has six rows)."""
-    return watermark_lookup(meta, tablename).first()[0]
-
-
 def changed_since(watermark) -> "F.Column":
     """Change time strictly later than ``watermark``, written so the filter pushes down to the scan.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.constants import Dimension
 from cardwatch.functions import change_time, minus_second, open_end, plus_second, ts_literal
-from cardwatch.operators.common import fail_if, fits_broadcast
+from cardwatch.operators.common import fail_if
 
 HISTORY_META = ("effective_from", "effective_to", "deleted_flg")
 
@@ -94,11 +94,7 @@ def apply_changes(history: DataFrame, changes: DataFrame, dim: Dimension,
     """
     cols = history_columns(dim)
     ch = checked_changes(changes, dim, time_col)
-    # The raw batch bounds every table derived from it (one row per key and change time at
-    # most), and counting it needs no shuffle.
-    small = fits_broadcast(changes)
     keys = ch.select(dim.key).distinct()
-    keys = F.broadcast(keys) if small else keys
     open_rows = history.filter(is_open())
     open_start = (open_rows.select(dim.key, F.col("effective_from").alias("_open_from"))
                   .join(keys, dim.key, "left_semi"))
@@ -110,7 +106,6 @@ def apply_changes(history: DataFrame, changes: DataFrame, dim: Dimension,
         F.coalesce(minus_second(F.lead("_t").over(w)), open_end()).alias("effective_to"),
         F.lit("N").alias("deleted_flg"))
     first_change = valid.groupBy(dim.key).agg(F.min("_t").alias("_first"))
-    first_change = F.broadcast(first_change) if small else first_change
     updated_open = (open_rows.join(first_change, dim.key, "left")
                     .withColumn("effective_to", F.when(F.col("_first").isNotNull(),
                                                        minus_second("_first"))
@@ -189,7 +184,6 @@ def apply_snapshot(history: DataFrame, snapshot: DataFrame, dim: Dimension, as_o
     new_rows = changed.select(dim.key, *dim.attributes, d.alias("effective_from"),
                               open_end().alias("effective_to"), F.lit("N").alias("deleted_flg"))
     changed_keys = changed.select(dim.key).withColumn("_chg", F.lit(True))
-    changed_keys = F.broadcast(changed_keys) if fits_broadcast(snap) else changed_keys
     updated_open = (history.filter(is_open()).join(changed_keys, dim.key, "left")
                     .withColumn("effective_to", F.when(F.col("_chg").isNotNull(), minus_second(d))
                                 .otherwise(F.col("effective_to")))

@@ -98,17 +98,17 @@ def date_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Source removals of the clients table stamped with the wall-clock time of this run.
+    """Clients removed at the source, as tombstones stamped with the wall-clock time of this run.
 
-    The tombstones start at the run time and the versions they replace end a second earlier.
+    All start at the same whole second; tombstones of earlier runs are not returned.
     """
     inputs = TableInputs(spark, tables_dir)
     dim = SOURCE_DIMENSIONS["clients"]
-    now = F.localtimestamp()
+    now = ts_literal(_dt.datetime.now().replace(microsecond=0))
     live = scd2.renamed(inputs.source(dim), dim).select(dim.key)
     h = scd2.soft_delete(inputs.history_after_changes(dim), live, dim, minus_second(now), now)
-    return h.filter(F.col("deleted_flg") == "Y").select(dim.key, "effective_from", "effective_to",
-                                                       F.lit(True).alias("stamped_now"))
+    return (h.filter((F.col("deleted_flg") == "Y") & (F.col("effective_from") == now))
+            .select(dim.key, "effective_from", "effective_to", F.lit(True).alias("stamped_now")))
 
 
 # Projections, filters and lookups -----------------------------------------------------------------
@@ -357,8 +357,8 @@ def merge_equi_theta(spark: SparkSession, tables_dir: str, dim: str = "accounts"
     return scd2.close_before_changes(inputs.table(d.history_table), inputs.changes(d), d)
 
 
-def terminal_history(spark: SparkSession, tables_dir: str, last_day: str = LAST_FEED_DAY) -> DataFrame:
-    """The terminal history after every snapshot up to ``last_day``, computed in one pass."""
+def terminal_history(spark: SparkSession, tables_dir: str, last_day: str | None = None) -> DataFrame:
+    """The terminal history after every snapshot, or those up to ``last_day``, computed in one pass."""
     return TableInputs(spark, tables_dir).terminal_history(last_day)
 
 

@@ -67,8 +67,3 @@ HISTORY_SCHEMAS = {
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty, typed DataFrame."""
     return spark.createDataFrame([], schema)
-
-
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the schema's columns by name, in its order, cast to its types."""
-    return df.to(schema)

@@ -1,7 +1,7 @@
 """Writing tables: staging, append-only facts and the fraud mart.
 
 Facts are partitioned by the day of the file that loaded them (``load_day``). Loading a day
-overwrites that day's partition with the rows not already stored by earlier days, so a rerun,
+overwrites that day's partition with the rows that no other day has stored, so a rerun,
 or a restart after a failure halfway through a write, leaves the table as one clean run would.
 The mart is partitioned by report day and each report day is replaced as a whole.
 """
@@ -43,22 +43,23 @@ def read_fact(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return read_or_empty(spark, path, schema).to(schema)
 
 
-def stored_before(spark: SparkSession, path: str, schema: T.StructType, load_day) -> DataFrame:
-    """Rows a fact held before ``load_day`` was loaded; later partitions are pruned unread."""
+def stored_by_other_days(spark: SparkSession, path: str, schema: T.StructType, load_day) -> DataFrame:
+    """Rows a fact holds from every file day but ``load_day``, earlier or later."""
     if not path_exists(spark, path):
         return schemas.empty(spark, schema)
-    return spark.read.parquet(path).filter(F.col("load_day") < F.lit(load_day.date()))
+    return spark.read.parquet(path).filter(F.col("load_day") != F.lit(load_day.date()))
 
 
 def append_new_rows(spark: SparkSession, batch: DataFrame, path: str, schema: T.StructType, key: str,
                     load_day: _dt.datetime, order_by: str | None = None) -> None:
-    """Write the rows of ``batch`` whose ``key`` no earlier load stored, as partition ``load_day``.
+    """Write the rows of ``batch`` whose ``key`` no other day has stored, as partition ``load_day``.
 
     Columns are matched by name. Re-running the same day rewrites the same partition. With
     ``order_by``, each file is written sorted on that column, so its row-group statistics let
     range filters on it (a report window on ``trans_date``) skip most of the fact.
     """
-    existing = stored_before(spark, path, schema, load_day).select(key)
+    # The stored keys are first cut down to those of the batch, so the fact itself is not shuffled.
+    existing = stored_by_other_days(spark, path, schema, load_day).select(key).join(batch.select(key), key, "left_semi")
     new = batch.to(schema).join(existing, key, "left_anti")
     if order_by:
         new = new.sortWithinPartitions(order_by)
