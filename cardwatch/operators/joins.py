@@ -59,13 +59,16 @@ def join_client_chain(clients: DataFrame, accounts: DataFrame, cards: DataFrame,
     """The dimension chain joined to transactions on the trimmed card number.
 
     One row per combination, so rows multiply with versions; a client without accounts, an
-    account without cards, or a card without transactions still gives one row. Transactions
-    stand on the streamed side of the join, where skewed card keys can be split.
+    account without cards, or a card without transactions still gives one row. The large join is
+    an inner one, so the transactions of a very busy card can be split over tasks; rows without
+    transactions are found by an anti join on the distinct card numbers and added.
     """
     extra = extra or []
     chain = client_chain(clients, accounts, cards)
     f = facts.select(F.col("card_num").alias("_t_card"), "trans_id", "trans_date", "terminal", *extra)
-    j = f.join(chain, F.col("_t_card") == F.col("card_num"), "right")
+    same_card = F.col("_t_card") == F.col("card_num")
+    idle = chain.join(f.select("_t_card").distinct(), same_card, "left_anti")
+    j = f.join(chain, same_card).unionByName(idle, allowMissingColumns=True)
     return j.select("client_id", "passport_num", "passport_valid_to", "fio", "phone", "account_num",
                     "valid_to", "card_num", "trans_id", "trans_date", "terminal", *extra)
 

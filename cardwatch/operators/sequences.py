@@ -2,7 +2,7 @@
 
 A plain ``lead``/``lag``/``rank`` window partitioned by key sends every row of a key to one task;
 one corporate card can carry a tenth of all transactions. Here the window runs per key and time
-bucket (an hour by default), and only one summary row per key and bucket (its first or last row,
+bucket (five minutes by default), and only one summary row per key and bucket (its first or last row,
 or its row count) goes through a second, per-key window. Results equal the plain window's.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.columns import epoch_seconds
 from cardwatch.operators.common import group_key
 
-BUCKET_SECONDS = 3600
+BUCKET_SECONDS = 300
 # Bucket of rows without a timestamp: after every real bucket, so those rows come last.
 _NULL_BUCKET = 2 ** 62
 

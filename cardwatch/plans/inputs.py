@@ -71,7 +71,7 @@ class TableInputs:
             self._derived[key] = build()
         return self._derived[key]
 
-    def _stored(self, key: tuple, build):
+    def stored(self, key: tuple, build):
         """``build()`` written once under the work folder and read back: later plans start from
         a short, sized table instead of repeating the whole derivation."""
         def write_and_read():
@@ -123,12 +123,12 @@ class TableInputs:
 
     def transactions(self, last_day=None) -> DataFrame:
         """The transactions fact as loading the files up to ``last_day`` leaves it."""
-        return self._stored(("transactions", last_day), lambda: fact_ops.first_transactions(
+        return self.stored(("transactions", last_day), lambda: fact_ops.first_transactions(
             self.feed("transactions", last_day)).drop("file_day"))
 
     def blacklist(self, last_day=None) -> DataFrame:
         """The blacklist fact as loading the workbooks up to ``last_day`` leaves it."""
-        return self._stored(("blacklist", last_day), lambda: fact_ops.first_blacklist_entries(
+        return self.stored(("blacklist", last_day), lambda: fact_ops.first_blacklist_entries(
             self.feed("blacklist", last_day)).drop("file_day"))
 
     def terminal_history(self, last_day=None) -> DataFrame:
@@ -136,7 +136,7 @@ class TableInputs:
         def build():
             snaps = self.feed("terminals", last_day).withColumn("file_day", file_day("file_name"))
             return scd2.history_from_snapshots(snaps, TERMINALS)
-        return self._stored(("terminals", last_day), build)
+        return self.stored(("terminals", last_day), build)
 
     # Sources and histories -------------------------------------------------------------------
 
@@ -173,7 +173,7 @@ class TableInputs:
         def build():
             live = scd2.renamed(self.source(dim), dim).select(dim.key)
             return scd2.soft_delete_at_run(self.history_after_changes(dim), live, dim, as_time(run_ts))
-        return self._stored(("loaded", dim.name, str(run_ts)), build)
+        return self.stored(("loaded", dim.name, str(run_ts)), build)
 
     def histories_after_load(self, run_ts) -> dict[str, DataFrame]:
         built = self.prepare(*[(lambda d=d: self.history_after_load(d, run_ts))
@@ -207,6 +207,10 @@ class TableInputs:
             f = f.filter(where)
         return join_point_in_time(f, cards, accounts, clients, terminals, extra=extra)
 
+    def enriched_once(self, last_day=None) -> DataFrame:
+        """:meth:`enriched`, written once: for jobs that read the joined rows several times."""
+        return self.stored(("enriched", last_day), lambda: self.enriched(last_day))
+
     def report_input(self, first_day, last_day=None, run_ts=None) -> DataFrame:
         """The enriched transactions a report of ``first_day`` to ``last_day`` reads: those days
         and the hour before them, as loading the files up to ``last_day`` leaves them.
@@ -216,7 +220,7 @@ class TableInputs:
         first, last = as_day(first_day), as_day(last_day or first_day)
         lo = ts_literal(first - _dt.timedelta(seconds=CITY_HOP_MAX_GAP_SECONDS))
         hi = ts_literal(last + _dt.timedelta(days=1))
-        return self._stored(
+        return self.stored(
             ("report_input", f"{first:%Y%m%d}", f"{last:%Y%m%d}", str(run_ts)),
             lambda: self.enriched(last, run_ts, where=(F.col("trans_date") >= lo) & (F.col("trans_date") < hi)))
 

@@ -453,7 +453,7 @@ def existence_join_or(spark: SparkSession, tables_dir: str, day: str = MID_FEED_
 # Sequences ------------------------------------------------------------------------------------
 
 def _ordered(spark, tables_dir):
-    return TableInputs(spark, tables_dir).enriched()
+    return TableInputs(spark, tables_dir).enriched_once()
 
 
 def lead_city(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -480,13 +480,14 @@ def interval_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _candidates(spark, tables_dir) -> DataFrame:
-    e = _ordered(spark, tables_dir).filter(F.col("passport_num").isNotNull())
+    inputs = TableInputs(spark, tables_dir)
+    e = inputs.enriched_once().filter(F.col("passport_num").isNotNull())
     n = add_neighbour(e, "passport_num", ["trans_date", "trans_id"], ["terminal_city", "trans_date"],
                       "next", "next_")
     keep = (F.col("terminal_city").isNotNull() & F.col("next_terminal_city").isNotNull()
             & (F.col("terminal_city") != F.col("next_terminal_city"))
             & (gap_seconds("trans_date", "next_trans_date") < 3600))
-    return add_rank(n.filter(keep), "passport_num", "trans_date")
+    return add_rank(inputs.stored(("candidates",), lambda: n.filter(keep)), "passport_num", "trans_date")
 
 
 def rank_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -544,7 +545,7 @@ def fraud_report_backfill(spark: SparkSession, tables_dir: str, first_day: str =
     mart partitioned by report day."""
     inputs = TableInputs(spark, tables_dir)
     f, l_ = as_day(first_day), as_day(last_day)
-    rows = fraud.fraud_report(inputs.enriched(), inputs.blacklist(), f, l_)
+    rows = fraud.fraud_report(inputs.enriched_once(), inputs.blacklist(), f, l_)
     folder = new_job_folder(spark, "rep_fraud_backfill")
     sinks.write_report(rows, f"{folder}/rep_fraud")
     return sinks.read_report(spark, f"{folder}/rep_fraud")
@@ -568,7 +569,7 @@ def fraud_city_hop_reference(spark: SparkSession, tables_dir: str, day: str = "2
     """Rule 3 as the original SQL wrote it."""
     inputs = TableInputs(spark, tables_dir)
     d = as_day(day)
-    rows = with_terminal_versions(_chain(inputs, d), inputs.terminal_history(d))
+    rows = inputs.stored(("chain", d), lambda: with_terminal_versions(_chain(inputs, d), inputs.terminal_history(d)))
     return fraud.city_hop_rule_reference(rows, d)
 
 
@@ -576,7 +577,7 @@ def fraud_report_reference(spark: SparkSession, tables_dir: str, day: str = LAST
     """The report as the original SQL computes it, appended to a fraud mart."""
     inputs = TableInputs(spark, tables_dir)
     d = as_day(day)
-    chain = _chain(inputs, d)
+    chain = inputs.stored(("chain", d), lambda: _chain(inputs, d))
     rows = (fraud.passport_rule_reference(chain, inputs.blacklist(d), d)
             .unionByName(fraud.contract_rule_reference(chain, d))
             .unionByName(fraud.city_hop_rule_reference(
@@ -596,7 +597,7 @@ def fraud_city_hop_success(spark: SparkSession, tables_dir: str, day: str = "202
     accounts = inputs.table("bank_accounts").withColumnRenamed("account", "account_num")
     cards = inputs.table("bank_cards").withColumnRenamed("account", "account_num")
     chain = join_client_chain(clients, accounts, cards, inputs.transactions(), extra=["oper_result"])
-    rows = with_terminal_versions(chain, inputs.terminal_history())
+    rows = inputs.stored(("chain",), lambda: with_terminal_versions(chain, inputs.terminal_history()))
     return fraud.city_hop_rule_reference(rows, d, only_success=True, report_ts=as_time(run_ts))
 
 

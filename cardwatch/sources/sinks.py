@@ -74,6 +74,8 @@ def append_new_by_day(spark: SparkSession, batch: DataFrame, path: str, schema:
     existing = read_fact(spark, path, schema).select(key)
     new = batch.join(existing, key, "left_anti")
     out = new.select(*schema.fieldNames(), F.to_date("file_day").alias("load_day"))
+    # Each day's rows meet in a few tasks of even size, so a day gets a few files, not one from every task.
+    out = out.hint("rebalance", "load_day")
     if order_by:
         out = out.sortWithinPartitions("load_day", order_by)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
