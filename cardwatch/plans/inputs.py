@@ -20,8 +20,10 @@ from cardwatch.functions import file_day, file_day_or_null, ts_literal
 from cardwatch.operators import facts as fact_ops
 from cardwatch.operators import incremental, scd2
 from cardwatch.operators.joins import join_point_in_time
-from cardwatch.session import new_job_folder
-from cardwatch.sources.tables import read_table
+from cardwatch.session import list_folder, new_job_folder
+from cardwatch.sources.feeds import read_transactions_csv
+from cardwatch.sources.tables import read_source_table, read_table
+from cardwatch.sources.workbooks import read_blacklist_xlsx, read_terminals_xlsx
 
 FEED_TABLES = {"transactions": "feed_transactions", "blacklist": "feed_blacklist",
                "terminals": "feed_terminals"}
@@ -228,3 +230,38 @@ class TableInputs:
 # Run time of the first daily run of the feed period, which takes all source changes and removals.
 DEFAULT_RUN_TS = "2025-02-02 03:00:00"
 
+
+class LandingInputs(TableInputs):
+    """Inputs whose feeds are the files of a landing folder, and whose source tables may be in a database.
+
+    Each feed's files are decoded once, into the work folder. Histories and watermarks come from
+    ``tables_dir``; so do the source tables, unless ``source_location`` is a JDBC URL.
+    """
+
+    def __init__(self, spark: SparkSession, landing_dir: str, tables_dir: str, source_location: str | None = None,
+                 jdbc_options: dict | None = None):
+        super().__init__(spark, tables_dir)
+        self.landing_dir = landing_dir.rstrip("/")
+        self.source_location = source_location or tables_dir
+        self.jdbc_options = jdbc_options
+
+    def source(self, dim: Dimension) -> DataFrame:
+        return read_source_table(self.spark, self.source_location, dim.source_table, jdbc_options=self.jdbc_options)
+
+    def table(self, name: str) -> DataFrame:
+        if name not in LANDING_FEEDS:
+            return super().table(name)
+        prefix, read, schema = LANDING_FEEDS[name]
+
+        def lines():
+            if any(f.startswith(prefix) for f in list_folder(self.spark, self.landing_dir)):
+                return read(self.spark, f"{self.landing_dir}/{prefix}*")
+            return schemas.empty(self.spark, schema).withColumn("file_name", F.lit("").cast("string"))
+        return self.stored((name,), lines)
+
+
+LANDING_FEEDS = {
+    "feed_transactions": ("transactions_", read_transactions_csv, schemas.TRANSACTION_LINE),
+    "feed_blacklist": ("passport_blacklist_", read_blacklist_xlsx, schemas.BLACKLIST_LINE),
+    "feed_terminals": ("terminals_", read_terminals_xlsx, schemas.TERMINAL_LINE),
+}

@@ -1,7 +1,8 @@
-"""A minimal xlsx writer for tests: shared strings, an extra leading sheet, skipped cells."""
+"""A minimal xlsx writer for tests: shared strings, date cells, an extra leading sheet, skipped cells."""
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import zipfile
 from xml.sax.saxutils import escape
@@ -19,6 +20,13 @@ def _ref(col: int, row: int) -> str:
     return f"{s}{row}"
 
 
+def _cell(ref: str, value, sid) -> str:
+    if isinstance(value, dt.datetime):
+        days = (value - dt.datetime(1899, 12, 30)).total_seconds() / 86400
+        return f'<c r="{ref}" s="1"><v>{days}</v></c>'
+    return f'<c r="{ref}" t="s"><v>{sid(str(value))}</v></c>'
+
+
 def workbook(sheets: dict[str, list[list]]) -> bytes:
     strings: list[str] = []
     index: dict[str, int] = {}
@@ -33,7 +41,7 @@ def workbook(sheets: dict[str, list[list]]) -> bytes:
     for n, (name, rows) in enumerate(sheets.items(), start=1):
         body = []
         for r, row in enumerate(rows, start=1):
-            cells = "".join(f'<c r="{_ref(c, r)}" t="s"><v>{sid(str(v))}</v></c>'
+            cells = "".join(_cell(_ref(c, r), v, sid)
                             for c, v in enumerate(row) if v is not None)
             body.append(f'<row r="{r}">{cells}</row>')
         parts[name] = (n, f'<worksheet xmlns="{NS}"><sheetData>{"".join(body)}</sheetData></worksheet>')
@@ -47,6 +55,8 @@ def workbook(sheets: dict[str, list[list]]) -> bytes:
             for n, _ in parts.values()) + "</Relationships>")
         for n, xml in parts.values():
             z.writestr(f"xl/worksheets/s{n}.xml", xml)
+        z.writestr("xl/styles.xml", f'<styleSheet xmlns="{NS}"><cellXfs><xf numFmtId="0"/><xf numFmtId="22"/></cellXfs>'
+                   "</styleSheet>")
         z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{NS}">' + "".join(
             f'<si><t xml:space="preserve">{escape(s)}</t></si>' for s in strings) + "</sst>")
     return buf.getvalue()
