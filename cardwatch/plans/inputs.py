@@ -11,7 +11,7 @@ import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
@@ -123,10 +123,19 @@ class TableInputs:
         names = self.files_of(kind, last_day, day)
         return df if names is None else df.filter(F.col("file_name").isin(names))
 
-    def transactions(self, last_day=None) -> DataFrame:
-        """The transactions fact as loading the files up to ``last_day`` leaves it."""
-        return self.stored(("transactions", last_day), lambda: fact_ops.first_transactions(
-            self.feed("transactions", last_day)).drop("file_day"))
+    def transactions(self, last_day=None, between: tuple[_dt.datetime, _dt.datetime] | None = None) -> DataFrame:
+        """The transactions fact as loading the files up to ``last_day`` leaves it.
+
+        ``between`` keeps those from its first time up to, not including, its second. All lines are
+        still checked for conflicts: the test on ``trans_id`` comes first and evaluates the check.
+        """
+        def build():
+            rows = fact_ops.first_transactions(self.feed("transactions", last_day)).drop("file_day")
+            if between is None:
+                return rows
+            lo, hi = map(ts_literal, between)
+            return rows.filter(F.col("trans_id").isNotNull() & (F.col("trans_date") >= lo) & (F.col("trans_date") < hi))
+        return self.stored(("transactions", last_day, *(between or ())), build)
 
     def blacklist(self, last_day=None) -> DataFrame:
         """The blacklist fact as loading the workbooks up to ``last_day`` leaves it."""
@@ -195,18 +204,16 @@ class TableInputs:
             return [f.result() for f in [pool.submit(b) for b in builds]]
 
     def enriched(self, last_day=None, run_ts=None, facts: DataFrame | None = None,
-                 extra: list[str] | None = None, where: Column | None = None) -> DataFrame:
-        """Transactions of files up to ``last_day`` (those meeting ``where``) with the versions
+                 extra: list[str] | None = None, between: tuple | None = None) -> DataFrame:
+        """Transactions of files up to ``last_day`` (those ``between`` two times) with the versions
         valid at their time."""
         run_ts = run_ts or DEFAULT_RUN_TS
         builds = [*[(lambda d=d: self.history_after_load(d, run_ts)) for d in SOURCE_DIMENSIONS.values()],
                   lambda: self.terminal_history(last_day)]
         if facts is None:
-            builds.append(lambda: self.transactions(last_day))
+            builds.append(lambda: self.transactions(last_day, between))
         clients, accounts, cards, terminals, *rest = self.prepare(*builds)
         f = rest[0] if facts is None else facts
-        if where is not None:
-            f = f.filter(where)
         return join_point_in_time(f, cards, accounts, clients, terminals, extra=extra)
 
     def enriched_once(self, last_day=None) -> DataFrame:
@@ -220,11 +227,10 @@ class TableInputs:
         Written once, so the three rules share one join instead of each repeating it.
         """
         first, last = as_day(first_day), as_day(last_day or first_day)
-        lo = ts_literal(first - _dt.timedelta(seconds=CITY_HOP_MAX_GAP_SECONDS))
-        hi = ts_literal(last + _dt.timedelta(days=1))
+        between = (first - _dt.timedelta(seconds=CITY_HOP_MAX_GAP_SECONDS), last + _dt.timedelta(days=1))
         return self.stored(
             ("report_input", f"{first:%Y%m%d}", f"{last:%Y%m%d}", str(run_ts)),
-            lambda: self.enriched(last, run_ts, where=(F.col("trans_date") >= lo) & (F.col("trans_date") < hi)))
+            lambda: self.enriched(last, run_ts, between=between))
 
 
 # Run time of the first daily run of the feed period, which takes all source changes and removals.

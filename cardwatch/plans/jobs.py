@@ -137,8 +137,8 @@ def watermark_lookup(spark: SparkSession, tables_dir: str, name: str = WM_TRANSA
 
 def report_day_filter(spark: SparkSession, tables_dir: str, day: str = "2025-02-14") -> DataFrame:
     """Loaded transactions that happened on ``day``, wherever the line arrived."""
-    f = TableInputs(spark, tables_dir).transactions()
-    return f.filter(fraud.on_days(as_day(day), as_day(day)))
+    d = as_day(day)
+    return TableInputs(spark, tables_dir).transactions(between=(d, d + _dt.timedelta(days=1)))
 
 
 def current_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -507,14 +507,14 @@ def fraud_passport(spark: SparkSession, tables_dir: str, day: str = LAST_FEED_DA
     """Rule 1 for ``day``: passport blacklisted by then, or expired."""
     inputs = TableInputs(spark, tables_dir)
     d = as_day(day)
-    return fraud.passport_rule(inputs.enriched(d), inputs.blacklist(d), d)
+    return fraud.passport_rule(inputs.report_input(d), inputs.blacklist(d), d)
 
 
 def fraud_contract(spark: SparkSession, tables_dir: str, day: str = LAST_FEED_DAY) -> DataFrame:
     """Rule 2 for ``day``: contract ended before the day."""
     inputs = TableInputs(spark, tables_dir)
     d = as_day(day)
-    return fraud.contract_rule(inputs.enriched(d), d)
+    return fraud.contract_rule(inputs.report_input(d), d)
 
 
 def fraud_city_hop(spark: SparkSession, tables_dir: str, day: str = LAST_FEED_DAY) -> DataFrame:

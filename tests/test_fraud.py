@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from cardwatch.operators import fraud
 from cardwatch.operators.joins import with_terminal_versions
 from cardwatch.plans.inputs import TableInputs
@@ -85,3 +88,13 @@ def test_day_report_from_its_window_equals_report_from_all_transactions(spark, s
         got = bag(window.collect())
         assert got == bag(whole.collect())
         assert got
+
+
+def test_one_day_still_checks_the_lines_of_all_days(spark, small_tables):
+    inputs = TableInputs(spark, small_tables)
+    lines = inputs.table("feed_transactions")
+    early = lines.filter("trans_date < '2025-02-05'").limit(1)
+    # Made-up conflict: the line again, with another amount.
+    inputs._tables["feed_transactions"] = lines.union(early.withColumn("amt", F.lit("1,11")))
+    with pytest.raises(Exception, match="different lines with one trans_id"):
+        inputs.transactions(between=(dt.datetime(2025, 3, 1), dt.datetime(2025, 3, 2)))
