@@ -100,7 +100,6 @@ def _known(table: tuple[np.ndarray, np.ndarray], hashes: np.ndarray) -> tuple[np
 def evidence(model: LanguageModel, texts: list[str | None]) -> np.ndarray:
     """Mean evidence per word for each text (rows) and language (columns); 0 for a text without words."""
     words = split_words(texts)
-    votes = np.zeros((len(words.hashes), len(model.languages)), dtype=np.float32)
     # Each different word is scored once.
     hashes, one, every = np.unique(words.hashes, return_index=True, return_inverse=True)
     if not len(hashes) or not model.tables:

@@ -134,7 +134,7 @@ def top_inner_products(spark: SparkSession, vectors: DataFrame, is_query: Column
     longest = usable.orderBy(F.desc("length"), "vec_id").limit(CHUNK).select("vec_id", "numbers").toPandas()
     longest_ids, longest = longest["vec_id"].to_numpy(np.int64), _matrix(longest["numbers"], width)
     for r in range(rounds):
-        own = queries.where(F.pmod(F.xxhash64("vec_id", F.lit(r"block")), F.lit(rounds)) == r).toPandas()
+        own = queries.where(F.pmod(F.xxhash64("vec_id", F.lit("round")), F.lit(rounds)) == r).toPandas()
         exact = _matrix(own["numbers"], width)
         search = Search(own["vec_id"].to_numpy(np.int64), exact, rotation, exact @ rotation, cuts, k,
                         np.full(len(own), -np.inf))
