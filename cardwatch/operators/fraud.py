@@ -45,8 +45,8 @@ def _resolved(enriched: DataFrame) -> DataFrame:
     return enriched.filter(F.col("client_id").isNotNull())
 
 
-def passport_rule(enriched: DataFrame, blacklist: DataFrame, first_day, last_day=None) -> DataFrame:
-    """Type 1: the client's passport is blacklisted by the end of the day, or expired before it.
+def passport_hits(enriched: DataFrame, blacklist: DataFrame, first_day, last_day=None) -> DataFrame:
+    """Transactions whose client's passport is blacklisted by the end of the day, or expired before it.
 
     ``enriched`` comes from :func:`join_point_in_time`; ``blacklist`` has one row per passport
     with its first ``entry_dt``. Meeting both conditions gives one row.
@@ -58,31 +58,42 @@ def passport_rule(enriched: DataFrame, blacklist: DataFrame, first_day, last_day
     j = e.join(bl, F.col("passport_num") == F.col("_bl_passport"), "left")
     listed = F.col("_bl_entry").isNotNull() & (F.col("_bl_entry") < F.date_add(d, 1).cast("timestamp_ntz"))
     expired = F.coalesce(F.col("passport_valid_to") < d, F.lit(False))
-    return report_rows(j.filter(listed | expired), EVENT_PASSPORT)
+    return j.filter(listed | expired).select(*enriched.columns)
 
 
-def contract_rule(enriched: DataFrame, first_day, last_day=None) -> DataFrame:
-    """Type 2: the account version valid at the transaction ended its contract before that day."""
+def passport_rule(enriched: DataFrame, blacklist: DataFrame, first_day, last_day=None) -> DataFrame:
+    """Type 1: a transaction with a blacklisted or expired passport."""
+    return report_rows(passport_hits(enriched, blacklist, first_day, last_day), EVENT_PASSPORT)
+
+
+def contract_hits(enriched: DataFrame, first_day, last_day=None) -> DataFrame:
+    """Transactions on an account version that ended its contract before that day."""
     last_day = first_day if last_day is None else last_day
     e = _resolved(enriched).filter(on_days(first_day, last_day))
-    return report_rows(e.filter(F.col("valid_to") < day_start("trans_date")), EVENT_CONTRACT)
+    return e.filter(F.col("valid_to") < day_start("trans_date"))
+
+
+def contract_rule(enriched: DataFrame, first_day, last_day=None) -> DataFrame:
+    """Type 2: a transaction on an expired contract."""
+    return report_rows(contract_hits(enriched, first_day, last_day), EVENT_CONTRACT)
 
 
-def city_hops(enriched: DataFrame, first_day=None, last_day=None) -> DataFrame:
+def city_hops(enriched: DataFrame, first_day=None, last_day=None, key: str = "passport_num") -> DataFrame:
     """Transactions made in another city less than an hour after the same passport's previous one.
 
-    The predecessor is the immediately preceding transaction of the passport in order of time,
+    ``key`` names the column whose equal values form one sequence; rows without it are left out.
+    The predecessor is the immediately preceding transaction of the sequence in order of time,
     then ``trans_id``, possibly on an earlier day; both cities must be known and differ, so an
     unknown terminal in between breaks the pair. Only the report days and the hour before them
     are read. Adds ``prev_trans_id``, ``prev_trans_date`` and ``prev_city``.
     """
-    e = _resolved(enriched).filter(F.col("passport_num").isNotNull())
+    e = _resolved(enriched).filter(F.col(key).isNotNull())
     if first_day is not None:
         last_day = first_day if last_day is None else last_day
         start = F.timestamp_add("SECOND", F.lit(-CITY_HOP_MAX_GAP_SECONDS), _t(first_day))
         end = F.date_add(_t(last_day), 1).cast("timestamp_ntz")
         e = e.filter((F.col("trans_date") >= start) & (F.col("trans_date") < end))
-    p = add_neighbour(e, "passport_num", ["trans_date", "trans_id"],
+    p = add_neighbour(e, key, ["trans_date", "trans_id"],
                       ["trans_id", "trans_date", "terminal_city"], "prev", "prev_")
     hop = (F.col("terminal_city").isNotNull() & F.col("prev_terminal_city").isNotNull()
            & (F.col("terminal_city") != F.col("prev_terminal_city"))
@@ -105,6 +116,48 @@ def fraud_report(enriched: DataFrame, blacklist: DataFrame, first_day, last_day=
             .unionByName(city_hop_rule(enriched, first_day, last_day)))
 
 
+def flagged_transactions(enriched: DataFrame, blacklist: DataFrame, first_day, last_day=None) -> DataFrame:
+    """The rows of ``enriched`` behind the report's rows, one for each rule a transaction meets, with its ``event_type``."""
+    hits = [(passport_hits(enriched, blacklist, first_day, last_day), EVENT_PASSPORT),
+            (contract_hits(enriched, first_day, last_day), EVENT_CONTRACT),
+            (city_hops(enriched, first_day, last_day), EVENT_CITY_HOP)]
+    first, *others = [rows.select(*enriched.columns, F.lit(kind).alias("event_type")) for rows, kind in hits]
+    for rows in others:
+        first = first.unionByName(rows)
+    return first
+
+
+def first_fraud_report(enriched: DataFrame, blacklist: DataFrame, first_day, last_day) -> DataFrame:
+    """Each day's report as it was first written, before later files brought late lines, for all days at once.
+
+    ``enriched`` and ``blacklist`` carry ``file_day``, the day of the file that each row came with.
+    A day's report knows the rows of files up to that day. For the city rule a transaction in the
+    last hour of a day also takes part in the next day's sequence, where more may be known.
+    """
+    day = day_start("trans_date")
+    known = enriched.filter(F.col("file_day") <= day)
+    listed = (blacklist.filter(F.col("entry_dt").isNotNull())
+              .select("passport_num", F.greatest("entry_dt", "file_day").alias("entry_dt")))
+    next_day = F.date_add(day, 1).cast("timestamp_ntz")
+    late_hour = gap_seconds("trans_date", next_day) <= CITY_HOP_MAX_GAP_SECONDS
+    sequences = (enriched.withColumn("_day", F.explode(F.when(late_hour, F.array(day, next_day)).otherwise(F.array(day))))
+                 .filter(F.col("file_day") <= F.col("_day"))
+                 .withColumn("_sequence", F.concat(F.col("_day").cast("string"), F.lit(" "), F.col("passport_num"))))
+    hops = city_hops(sequences, key="_sequence").filter((F.col("_day") == day) & on_days(first_day, last_day))
+    return (passport_rule(known, listed, first_day, last_day)
+            .unionByName(contract_rule(known, first_day, last_day))
+            .unionByName(report_rows(hops, EVENT_CITY_HOP)))
+
+
+def report_changes(first: DataFrame, final: DataFrame) -> DataFrame:
+    """Rows that ``final`` has more often than ``first`` as ``added``, the opposite as ``removed``, each as often."""
+    both = first.withColumn("_n", F.lit(-1)).unionByName(final.withColumn("_n", F.lit(1)))
+    net = both.groupBy(*REPORT_COLUMNS).agg(F.sum("_n").alias("_n")).filter("_n <> 0")
+    return (net.withColumn("change", F.when(F.col("_n") > 0, "added").otherwise("removed"))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.abs("_n").cast("int"))))
+            .select(*REPORT_COLUMNS, "change"))
+
+
 # Rules as the original report SQL wrote them.
 
 def passport_rule_reference(chain: DataFrame, blacklist: DataFrame, day) -> DataFrame:

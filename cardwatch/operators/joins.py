@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions import full_name, trim_key
+from cardwatch.functions import full_name, trim_key, ts_literal
 
 
 def _valid_at(ts: str, start: str, end: str):
@@ -13,7 +13,8 @@ def _valid_at(ts: str, start: str, end: str):
 
 
 def join_point_in_time(facts: DataFrame, cards: DataFrame, accounts: DataFrame, clients: DataFrame,
-                       terminals: DataFrame, extra: list[str] | None = None) -> DataFrame:
+                       terminals: DataFrame, extra: list[str] | None = None,
+                       card_found: str | None = None) -> DataFrame:
     """Each transaction with the card, account, client and terminal versions valid at its time.
 
     Versions are matched on key equality plus ``effective_from <= trans_date <= effective_to``
@@ -22,6 +23,9 @@ def join_point_in_time(facts: DataFrame, cards: DataFrame, accounts: DataFrame,
     which keeps exactly one row per transaction. The planner broadcasts histories that its size
     statistics prove small and shuffles otherwise; skewed card or terminal keys are split by the
     adaptive skew-join handling because the transactions stay on the preserved left side.
+
+    ``extra`` names further transaction columns to keep; ``card_found`` names a column to add that
+    tells a transaction without a card version from one whose card has no account version.
     """
     extra = extra or []
     f = facts.select("trans_id", "trans_date", F.col("card_num").alias("_card"), "terminal", *extra)
@@ -40,7 +44,28 @@ def join_point_in_time(facts: DataFrame, cards: DataFrame, accounts: DataFrame,
     j = j.join(t, (F.col("terminal") == F.col("_t_id")) & _valid_at("trans_date", "_t_from", "_t_to"), "left")
     return j.select("trans_id", "trans_date", F.col("_card").alias("card_num"),
                     F.col("_a_acc").alias("account_num"), "valid_to", "client_id", "passport_num",
-                    "passport_valid_to", "fio", "phone", "terminal", "terminal_city", *extra)
+                    "passport_valid_to", "fio", "phone", "terminal", "terminal_city", *extra,
+                    *([F.col("_card_key").isNotNull().alias(card_found)] if card_found else []))
+
+
+def cards_as_of(cards: DataFrame, accounts: DataFrame, clients: DataFrame, at) -> DataFrame:
+    """Each card standing at the moment ``at`` with its account and holder as they stood then.
+
+    A tombstone does not stand. A card keeps its row when its account or client does not stand;
+    what would come from there is NULL.
+    """
+    t = ts_literal(at)
+
+    def standing(history: DataFrame) -> DataFrame:
+        return history.filter((F.col("effective_from") <= t) & (F.col("effective_to") >= t)
+                              & (F.col("deleted_flg") == "N"))
+
+    holder = ["last_name", "first_name", "patronymic", "passport_num", "passport_valid_to", "phone"]
+    a = standing(accounts).select("account_num", "valid_to", F.col("client").alias("client_id"))
+    return (standing(cards).select("card_num", "account_num")
+            .join(a, "account_num", "left")
+            .join(standing(clients).select("client_id", *holder), "client_id", "left")
+            .select("card_num", "account_num", "valid_to", "client_id", *holder))
 
 
 def client_chain(clients: DataFrame, accounts: DataFrame, cards: DataFrame) -> DataFrame:

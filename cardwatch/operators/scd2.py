@@ -263,6 +263,24 @@ def close_before_changes(history: DataFrame, changes: DataFrame, dim: Dimension)
     return closed.unionByName(updated)
 
 
+def compact(history: DataFrame, dim: Dimension) -> DataFrame:
+    """The history with each run of consecutive versions that differ in nothing joined into one.
+
+    Versions are consecutive when the later one starts a second after the earlier one ends. They
+    are joined when all attributes and the flag are equal (exact text, NULL equal to NULL), so a
+    live version never merges with its tombstone. Compacting again changes nothing.
+    """
+    w = Window.partitionBy(dim.key).orderBy("effective_from")
+    goes_on = F.col("effective_from") == plus_second(F.lag("effective_to").over(w))
+    for c in (*dim.attributes, "deleted_flg"):
+        goes_on = goes_on & F.col(c).eqNullSafe(F.lag(c).over(w))
+    runs = (history.withColumn("_starts", F.when(goes_on, 0).otherwise(1))
+            .withColumn("_run", F.sum("_starts").over(w)))
+    return (runs.groupBy(*dim.columns, "deleted_flg", "_run")
+            .agg(F.min("effective_from").alias("effective_from"), F.max("effective_to").alias("effective_to"))
+            .select(*history_columns(dim)))
+
+
 def integrity_problems(history: DataFrame, dim: Dimension) -> DataFrame:
     """One row per key and broken rule of a type-2 history; empty for a correct one.
 

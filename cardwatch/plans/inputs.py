@@ -204,7 +204,8 @@ class TableInputs:
             return [f.result() for f in [pool.submit(b) for b in builds]]
 
     def enriched(self, last_day=None, run_ts=None, facts: DataFrame | None = None,
-                 extra: list[str] | None = None, between: tuple | None = None) -> DataFrame:
+                 extra: list[str] | None = None, between: tuple | None = None,
+                 card_found: str | None = None) -> DataFrame:
         """Transactions of files up to ``last_day`` (those ``between`` two times) with the versions
         valid at their time."""
         run_ts = run_ts or DEFAULT_RUN_TS
@@ -214,7 +215,7 @@ class TableInputs:
             builds.append(lambda: self.transactions(last_day, between))
         clients, accounts, cards, terminals, *rest = self.prepare(*builds)
         f = rest[0] if facts is None else facts
-        return join_point_in_time(f, cards, accounts, clients, terminals, extra=extra)
+        return join_point_in_time(f, cards, accounts, clients, terminals, extra=extra, card_found=card_found)
 
     def enriched_once(self, last_day=None) -> DataFrame:
         """:meth:`enriched`, written once: for jobs that read the joined rows several times."""

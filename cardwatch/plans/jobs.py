@@ -20,7 +20,7 @@ from cardwatch.functions import (amount, change_time, day_start, file_day, file_
                                  text_time, trim_key, ts_literal)
 from cardwatch.operators import facts as fact_ops
 from cardwatch.operators import fraud, incremental, scd2
-from cardwatch.operators.joins import join_client_chain, join_trimmed_key as trimmed_join
+from cardwatch.operators.joins import cards_as_of, join_client_chain, join_trimmed_key as trimmed_join
 from cardwatch.operators.joins import with_terminal_versions
 from cardwatch.operators.sequences import add_neighbour, add_rank
 from cardwatch.plans.inputs import DEFAULT_RUN_TS, TableInputs, as_day, as_time
@@ -405,6 +405,14 @@ def anti_join_unchanged(spark: SparkSession, tables_dir: str, day: str = MID_FEE
     return snap.join(stored, TERMINALS.columns, "left_anti")
 
 
+def compact_history(spark: SparkSession, tables_dir: str, dim: str = "cards",
+                    run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """The history a run leaves, with consecutive versions that differ in nothing joined, written anew."""
+    d = _dim(dim)
+    h = TableInputs(spark, tables_dir).history_after_load(d, run_ts)
+    return _write_history(spark, scd2.compact(h, d), "compact_history", d)
+
+
 def scd2_integrity_check(spark: SparkSession, tables_dir: str, dim: str = "clients") -> DataFrame:
     """Violations of the type-2 rules in the history a run leaves (empty when it is sound)."""
     d = _dim(dim)
@@ -413,6 +421,12 @@ def scd2_integrity_check(spark: SparkSession, tables_dir: str, dim: str = "clien
     return scd2.integrity_problems(h, d)
 
 
+def bank_as_of(spark: SparkSession, tables_dir: str, at: str = "2025-02-15 12:00:00") -> DataFrame:
+    """The bank's cards with their accounts and holders as the histories know them for a past moment."""
+    h = TableInputs(spark, tables_dir).histories_after_load(DEFAULT_RUN_TS)
+    return cards_as_of(h["cards"], h["accounts"], h["clients"], as_time(at))
+
+
 # Joins ----------------------------------------------------------------------------------------
 
 def join_point_in_time(spark: SparkSession, tables_dir: str, last_day: str = LAST_FEED_DAY) -> DataFrame:
