@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.llm.storage import in_share
 from cardwatch.llm.words import Words, slice_hashes, slices, split_words
 
 UNDETERMINED = "und"
@@ -45,12 +46,13 @@ def _has_letter(texts: list[str | None]) -> np.ndarray:
 def learn(docs: DataFrame, max_documents: int = 5000, max_entries: int = 200_000, min_count: int = 3) -> LanguageModel:
     """Learn from the columns text and lang of labelled documents.
 
-    About `max_documents` of them, drawn by a hash of their text, are counted. The most frequent
-    `max_entries` words and n-grams of each length that occur `min_count` times are kept.
+    About `max_documents` of them, drawn by a hash of their text, are counted; copies of a text
+    count once, however many there are. The most frequent `max_entries` words and n-grams of each
+    length that occur `min_count` times are kept.
     """
     labelled = docs.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     share = min(1.0, max_documents / max(1, labelled.count()))
-    drawn = labelled.where(F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = labelled.where(in_share(F.xxhash64("text", F.lit(11)), share)).distinct()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

@@ -1,8 +1,10 @@
-"""Intermediate tables of a job, written to the cluster's shared folder so that a lost executor costs no rerun."""
+"""Intermediate tables of a job, written to the cluster's shared folder so that a lost executor costs no rerun,
+and samples that a rerun draws alike."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwatch.session import new_job_folder
 
@@ -21,3 +23,8 @@ class JobTables:
         self.count += 1
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+
+def in_share(hashed: Column, share: float) -> Column:
+    """Whether a 64-bit hash falls into this share (0 to 1) of all hashes; fine enough for any number of rows."""
+    return F.pmod(hashed, F.lit(1 << 62)) < F.lit(int(share * (1 << 62)))

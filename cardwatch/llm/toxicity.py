@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.llm.storage import in_share
 from cardwatch.llm.words import slice_hashes, slices, split_words
 
 GRADES = 4
@@ -115,7 +116,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Severity:
     """
     usable = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     share = min(1.0, MAX_DOCUMENTS / max(1, usable.count()))
-    drawn = (usable.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = (usable.where(in_share(F.xxhash64("doc_id", F.lit(5)), share))
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     # The drawn labels are bounded by MAX_DOCUMENTS.
     drawn = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic").persist()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from cardwatch.llm import (decontamination, language, near_duplicates, personal_data, source_mixing, token_counts,
                            toxicity)
+from cardwatch.llm.storage import in_share
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node string, row int, tokens string"
 
@@ -89,6 +90,20 @@ def test_language_of_odd_rows(spark, odd):
     assert language.keep_identified(spark, odd).columns == odd.columns
 
 
+def test_a_tiny_share_of_many_rows_is_drawn(spark):
+    n = spark.range(30_000_000).where(in_share(F.xxhash64("id"), 1e-6)).count()
+    assert 10 < n < 60
+    assert spark.range(100).where(in_share(F.xxhash64("id"), 1.0)).count() == 100
+
+
+def test_language_model_counts_copies_once(spark):
+    rows = [(1, "uno dos tres cuatro", "es", None), (2, "one two three four", "en", None)]
+    one = language.learn(documents(spark, rows), min_count=1)
+    many = language.learn(documents(spark, rows + [(i, *rows[0][1:]) for i in range(3, 40)]), min_count=1)
+    assert one.languages == many.languages == ["en", "es"]
+    assert all((one.tables[n][1] == many.tables[n][1]).all() for n in one.tables)
+
+
 def test_pattern_spans_equal_plain_regular_expressions():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     rng = random.Random(5)
