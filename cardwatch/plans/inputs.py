@@ -20,8 +20,8 @@ from cardwatch.functions import file_day, file_day_or_null, ts_literal
 from cardwatch.operators import facts as fact_ops
 from cardwatch.operators import incremental, scd2
 from cardwatch.operators.joins import join_point_in_time
-from cardwatch.session import list_folder, new_job_folder
-from cardwatch.sources.feeds import read_transactions_csv
+from cardwatch.session import new_job_folder
+from cardwatch.sources.feeds import feed_of, list_landing, read_transactions_csv
 from cardwatch.sources.tables import read_source_table, read_table
 from cardwatch.sources.workbooks import read_blacklist_xlsx, read_terminals_xlsx
 
@@ -241,8 +241,8 @@ DEFAULT_RUN_TS = "2025-02-02 03:00:00"
 class LandingInputs(TableInputs):
     """Inputs whose feeds are the files of a landing folder, and whose source tables may be in a database.
 
-    Each feed's files are decoded once, into the work folder. Histories and watermarks come from
-    ``tables_dir``; so do the source tables, unless ``source_location`` is a JDBC URL.
+    A day's files are decoded once, into the work folder, when the day is asked for. Histories and
+    watermarks come from ``tables_dir``; so do the source tables, unless ``source_location`` is a JDBC URL.
     """
 
     def __init__(self, spark: SparkSession, landing_dir: str, tables_dir: str, source_location: str | None = None,
@@ -255,16 +255,36 @@ class LandingInputs(TableInputs):
     def source(self, dim: Dimension) -> DataFrame:
         return read_source_table(self.spark, self.source_location, dim.source_table, jdbc_options=self.jdbc_options)
 
+    @cached_property
+    def file_index(self) -> dict[str, dict[_dt.datetime, list[str]]]:
+        """Per feed, the file names of each file day, from the folder's listing alone."""
+        index: dict[str, dict[_dt.datetime, list[str]]] = {k: {} for k in FEED_TABLES}
+        kinds = {LANDING_FEEDS[t][0]: kind for kind, t in FEED_TABLES.items()}
+        names = list_landing(self.spark, self.landing_dir)
+        for r in names.select("file_name", feed_of().alias("feed"), file_day_or_null("file_name").alias("d")).collect():
+            if r["feed"] is not None and r["d"] is not None:
+                index[kinds[f"{r['feed']}_"]].setdefault(r["d"], []).append(r["file_name"])
+        return index
+
+    def read_files(self, kind: str, names: list[str]) -> DataFrame:
+        """The lines of these files of a feed."""
+        _, read, schema = LANDING_FEEDS[FEED_TABLES[kind]]
+        if not names:
+            return schemas.empty(self.spark, schema).withColumn("file_name", F.lit("").cast("string"))
+        return read(self.spark, [f"{self.landing_dir}/{name}" for name in names])
+
+    def feed(self, kind: str, last_day=None, day=None) -> DataFrame:
+        if day is None:
+            return super().feed(kind, last_day)
+        return self.stored((FEED_TABLES[kind], f"{as_day(day):%Y%m%d}"),
+                           lambda: self.read_files(kind, self.files_of(kind, day=day)))
+
     def table(self, name: str) -> DataFrame:
         if name not in LANDING_FEEDS:
             return super().table(name)
-        prefix, read, schema = LANDING_FEEDS[name]
-
-        def lines():
-            if any(f.startswith(prefix) for f in list_folder(self.spark, self.landing_dir)):
-                return read(self.spark, f"{self.landing_dir}/{prefix}*")
-            return schemas.empty(self.spark, schema).withColumn("file_name", F.lit("").cast("string"))
-        return self.stored((name,), lines)
+        kind = next(k for k, t in FEED_TABLES.items() if t == name)
+        return self.stored((name,), lambda: self.read_files(
+            kind, [f for names in self.file_index[kind].values() for f in names]))
 
 
 LANDING_FEEDS = {
