@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.storage import in_share
@@ -43,15 +43,22 @@ def _has_letter(texts: list[str | None]) -> np.ndarray:
     return np.array([any(map(str.isalpha, t or "")) for t in texts], dtype=bool)
 
 
+def _by_language(values: dict[str, float]) -> Column:
+    return F.create_map(*[F.lit(v) for pair in values.items() for v in pair]).cast("map<string,double>")
+
+
 def learn(docs: DataFrame, max_documents: int = 5000, max_entries: int = 200_000, min_count: int = 3) -> LanguageModel:
     """Learn from the columns text and lang of labelled documents.
 
-    About `max_documents` of them, drawn by a hash of their text, are counted; copies of a text
-    count once, however many there are. The most frequent `max_entries` words and n-grams of each
-    length that occur `min_count` times are kept.
+    Of each language about `max_documents` different texts are counted, drawn by a hash of the text,
+    or all where it has fewer: a rare language is learned however large the others are. Copies of a
+    text count once. Of the words and n-grams of each length that occur `min_count` times, those
+    `max_entries` are kept that make up the largest share of any one language.
     """
     labelled = docs.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    share = min(1.0, max_documents / max(1, labelled.count()))
+    large = (labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("n"))
+             .where(F.col("n") > max_documents).collect())
+    share = F.coalesce(_by_language({r["lang"]: max_documents / r["n"] for r in large})[F.col("lang")], F.lit(1.0))
     drawn = labelled.where(in_share(F.xxhash64("text", F.lit(11)), share)).distinct()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -71,13 +78,17 @@ def learn(docs: DataFrame, max_documents: int = 5000, max_entries: int = 200_000
               .groupBy("length", "entry").agg(F.sum("n").alias("total"),
                                               F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
               .where(F.col("total") >= min_count).persist())
-    kept = None
+    sizes = (counts.select("length", F.explode("by_lang").alias("lang", "n"))
+             .groupBy("length", "lang").agg(F.sum("n").alias("size")).collect())
+    kept = []
+    # One query for each length, which keeps the driver's plans small.
     for length in range(LONGEST_NGRAM + 1):
-        top = counts.where(F.col("length") == length).orderBy(F.desc("total"), "entry").limit(max_entries)
-        kept = top if kept is None else kept.union(top)
-    rows = kept.select("length", "entry", F.explode("by_lang").alias("lang", "n")).toPandas()
+        size = _by_language({r["lang"]: float(r["size"]) for r in sizes if r["length"] == length})
+        share = F.array_max(F.transform(F.map_entries("by_lang"), lambda e: e["value"] / size[e["key"]]))
+        top = counts.where(F.col("length") == length).orderBy(share.desc(), "entry").limit(max_entries)
+        kept.append(top.select("length", "entry", F.explode("by_lang").alias("lang", "n")).toPandas())
     counts.unpersist()
-    return _model(rows)
+    return _model(pd.concat(kept))
 
 
 def _model(rows: pd.DataFrame) -> LanguageModel:
@@ -87,7 +98,9 @@ def _model(rows: pd.DataFrame) -> LanguageModel:
         entry, at = np.unique(own["entry"].to_numpy().view(np.uint64), return_inverse=True)
         n = np.zeros((len(entry), len(languages)))
         n[at, np.searchsorted(languages, own["lang"])] = own["n"]
-        logs = np.log((n + 0.1) / (n.sum(axis=0) + 0.1 * len(entry)))
+        # What a language lacks counts the same in all of them, so that one with few documents gains nothing by it.
+        size = np.maximum(n.sum(axis=0), 1)
+        logs = np.log(n / size + 0.1 / size.max())
         tables[int(length)] = entry, (logs - logs.mean(axis=1, keepdims=True)).astype(np.float32)
     return LanguageModel(languages, tables)
 

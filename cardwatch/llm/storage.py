@@ -25,6 +25,7 @@ class JobTables:
         return self.spark.read.schema(df.schema).parquet(path)
 
 
-def in_share(hashed: Column, share: float) -> Column:
+def in_share(hashed: Column, share: float | Column) -> Column:
     """Whether a 64-bit hash falls into this share (0 to 1) of all hashes; fine enough for any number of rows."""
-    return F.pmod(hashed, F.lit(1 << 62)) < F.lit(int(share * (1 << 62)))
+    bound = share if isinstance(share, Column) else F.lit(float(share))
+    return F.pmod(hashed, F.lit(1 << 62)) < (bound * float(1 << 62)).cast("long")

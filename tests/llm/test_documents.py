@@ -88,6 +88,7 @@ def test_language_of_odd_rows(spark, odd):
     got = {r.doc_id: (r.lang_pred, r.score) for r in language.identify(spark, odd).collect()}
     assert [got[i] for i in (1, 2, 3, 4)] == [("und", 0.0)] * 4
     assert language.keep_identified(spark, odd).columns == odd.columns
+    assert language.learn(odd.where("lang IS NULL")).languages == []
 
 
 def test_a_tiny_share_of_many_rows_is_drawn(spark):
@@ -104,6 +105,17 @@ def test_language_model_counts_copies_once(spark):
     assert all((one.tables[n][1] == many.tables[n][1]).all() for n in one.tables)
 
 
+def test_a_rare_language_is_learned_beside_large_ones(spark):
+    rng = random.Random(8)
+    words = {lang: [sentence(rng, 1, stem) for _ in range(300)] for lang, stem in (("aa", "k"), ("bb", "m"), ("cc", "p"))}
+    langs = ["aa"] * 2000 + ["bb"] * 2000 + ["cc"] * 4
+    docs = documents(spark, [(i, " ".join(rng.choices(words[lang], k=30)), lang, None) for i, lang in enumerate(langs)])
+    model = language.learn(docs, max_documents=40, max_entries=400)
+    assert model.languages == ["aa", "bb", "cc"]
+    judged = language.predict(spark, docs, model)
+    assert judged.where("lang <> lang_pred").isEmpty()
+
+
 def test_pattern_spans_equal_plain_regular_expressions():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     rng = random.Random(5)
