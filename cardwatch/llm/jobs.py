@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import (chat_formatting, decontamination, language, near_duplicates, personal_data, source_mixing,
-                           token_counts, toxicity, url_filter, vector_search)
+from cardwatch.llm import (chat_formatting, decontamination, fill_in_middle, language, near_duplicates, personal_data,
+                           secrets, source_mixing, token_counts, toxicity, url_filter, vector_search)
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -66,3 +66,13 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Whether the address of every page is allowed."""
     return url_filter.judge_urls(_table(spark, tables, "pages"))
+
+
+def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Secrets in every document."""
+    return secrets.secrets_with_digests(_table(spark, tables, "documents"))
+
+
+def document_gap_examples(spark: SparkSession, tables: str) -> DataFrame:
+    """A fill-in-the-middle example of every document."""
+    return fill_in_middle.examples_with_digests(_table(spark, tables, "documents"))
