@@ -142,7 +142,8 @@ def evidence(model: LanguageModel, texts: list[str | None]) -> np.ndarray:
 
 
 def predict(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """All columns of docs and lang_pred, lang_score: the likeliest learned language and its share of the belief.
+    """All columns of docs and lang_pred, lang_score, lang_evidence: the likeliest learned language, its share of
+    the belief, and its mean evidence per word, which says how much better than the average language it fits.
 
     The belief is the softmax of the mean evidence per word. A missing text, one without letters,
     or a model that learned nothing gives `und` with score 0. Equal evidence goes to the language
@@ -150,7 +151,7 @@ def predict(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> DataF
     """
     sent = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, lang_score double")
+    @F.pandas_udf("lang_pred string, lang_score double, lang_evidence double")
     def judge(column: pd.Series) -> pd.DataFrame:
         known = sent.value
         texts = column.tolist()
@@ -158,18 +159,19 @@ def predict(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> DataF
         for part in slices(texts):
             letters = _has_letter(texts[part])
             if not known.languages:
-                out.append(pd.DataFrame({"lang_pred": [UNDETERMINED] * len(letters), "lang_score": 0.0}))
+                out.append(pd.DataFrame({"lang_pred": [UNDETERMINED] * len(letters), "lang_score": 0.0, "lang_evidence": 0.0}))
                 continue
             found = evidence(known, texts[part])
             belief = np.exp(found - found.max(axis=1, keepdims=True))
             best = found.argmax(axis=1)
             out.append(pd.DataFrame({
                 "lang_pred": np.where(letters, np.array(known.languages, dtype=object)[best], UNDETERMINED),
-                "lang_score": np.where(letters, 1 / belief.sum(axis=1), 0.0)}))
+                "lang_score": np.where(letters, 1 / belief.sum(axis=1), 0.0),
+                "lang_evidence": np.where(letters, found.max(axis=1), 0.0)}))
         return pd.concat(out, ignore_index=True)
 
     return docs.select("*", judge("text").alias("_language")).select(
-        *[docs[c] for c in docs.columns], "_language.lang_pred", "_language.lang_score")
+        *[docs[c] for c in docs.columns], "_language.lang_pred", "_language.lang_score", "_language.lang_evidence")
 
 
 def held_out():
@@ -187,9 +189,13 @@ def identify(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return predict(spark, rows, model).select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
 
 
-def keep_identified(spark: SparkSession, docs: DataFrame, min_score: float = 0.3) -> DataFrame:
-    """The documents, all columns, whose language is recognised with at least this share of the belief."""
+def keep_identified(spark: SparkSession, docs: DataFrame, min_evidence: float = 0.5) -> DataFrame:
+    """The documents, all columns, whose language is recognised.
+
+    A document's words must fit its language better than the average language, by this much evidence
+    per word. That does not depend on how many languages there are, nor on whether some are close
+    relatives. With only one learned language, every document with letters is kept.
+    """
     model = learn(docs)
-    judged = predict(spark, docs.select(F.struct("*").alias("row"), "text"), model)
-    return (judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= min_score))
-            .select("row.*"))
+    judged = predict(spark, docs.select(F.struct("*").alias("row"), "text"), model).where(F.col("lang_pred") != UNDETERMINED)
+    return (judged if len(model.languages) == 1 else judged.where(F.col("lang_evidence") >= min_evidence)).select("row.*")

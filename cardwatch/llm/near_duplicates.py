@@ -1,14 +1,15 @@
 """Similarity join of texts on their word n-grams: a MinHash LSH forest, then exact verification.
 
 Two texts are linked when the Jaccard similarity of their sets of five-word shingles is at least
-0.8. The forest keeps, for every text, one MinHash label per tree. Texts whose labels share a long
-enough prefix meet in a subtree. The prefix starts at the full label and is shortened until a pair
-exactly at the threshold meets in some tree with the target probability.
+0.8. Each tree of the forest is a prefix trie of MinHash labels, kept as sorted labels. Texts are
+matched on whole labels first; the matched prefix is then shortened step by step, which leaves only
+texts that are not joined yet to be compared, down to the length at which a pair exactly at the
+threshold meets in some tree with the target probability.
 
 Work is kept linear in the corpus, apart from counting true links inside a group of similar texts:
 1. identical texts are one node;
-2. texts that meet in a subtree are compared by signature, in blocks of bounded size, and only
-   spanning links leave a task; this gives small families of likely similar texts;
+2. texts that meet in a subtree are compared by signature, in blocks of bounded size, and each text
+   keeps one link to the smallest text it was joined with; this gives families of likely similar texts;
 3. within a family all pairs are compared exactly, again in bounded blocks, and each task returns
    link counts and spanning links, never the pairs.
 """
@@ -42,9 +43,13 @@ def prefix_length(similarity: float, recall: float, trees: int = TREES, longest:
     return length
 
 
-def sketched(docs: DataFrame, prefix: int, size: int) -> DataFrame:
-    """(node, subtrees, signature) of each different text that has words; docs has node and text."""
-    factors = mixed(np.arange(1, TREES * prefix + 1, dtype=np.uint64)) | np.uint64(1)
+def sketched(texts: DataFrame, prefix: int, size: int) -> DataFrame:
+    """(node, subtrees, signature) of each text that has words; texts has each node once.
+
+    The signature holds a byte of every MinHash, tree by tree in the order of the labels. A subtree
+    is one tree's label cut to the shortest prefix.
+    """
+    factors = mixed(np.arange(1, TREES * LABEL_LENGTH + 1, dtype=np.uint64)) | np.uint64(1)
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -58,7 +63,7 @@ def sketched(docs: DataFrame, prefix: int, size: int) -> DataFrame:
                 for k, f in enumerate(factors):
                     low[:, k] = np.minimum.reduceat(hashes * f, first[full])
                 low = mixed(low)
-                tree = low.reshape(len(full), TREES, prefix)
+                tree = low.reshape(len(full), TREES, LABEL_LENGTH)
                 label = np.broadcast_to(np.arange(TREES, dtype=np.uint64), tree.shape[:2])
                 for k in range(prefix):
                     label = mixed(label * np.uint64(31) + tree[:, :, k])
@@ -68,8 +73,7 @@ def sketched(docs: DataFrame, prefix: int, size: int) -> DataFrame:
                     "signature": [row.tobytes() for row in low.astype(np.uint8)],
                 })
 
-    return (docs.mapInPandas(sketch, "node long, subtrees array<long>, signature binary")
-            .groupBy("node").agg(F.first("subtrees").alias("subtrees"), F.first("signature").alias("signature")))
+    return texts.mapInPandas(sketch, "node long, subtrees array<long>, signature binary")
 
 
 def _blocks(chunks: str, key: str):
@@ -79,40 +83,71 @@ def _blocks(chunks: str, key: str):
         f"transform(sequence(0, {chunks} - 1), c -> struct(least(c, {own}) AS i, greatest(c, {own}) AS j))"))
 
 
-def likely_links(sketches: DataFrame, least_alike: float) -> DataFrame:
-    """(a, b): spanning links among texts that share a subtree and agree in enough of their signatures."""
-    entries = sketches.select("node", F.explode("subtrees").alias("subtree"))
+def matched(labels: np.ndarray, group: np.ndarray, signatures: np.ndarray, prefix: int, least_alike: float) -> np.ndarray:
+    """For texts sorted by group and label: the first text each is joined with, by links of like signatures.
+
+    Prefixes are shortened from the whole label to `prefix`. At each length, texts that share it and
+    are not joined yet are compared.
+    """
+    root = np.arange(len(group))
+    links: list[list[np.ndarray]] = [[], []]
+    for length in range(labels.shape[1], prefix - 1, -1):
+        new = np.append(True, (group[1:] != group[:-1]) | (labels[1:, :length] != labels[:-1, :length]).any(axis=1))
+        left = np.append(np.flatnonzero(new)[1:], len(group))[np.cumsum(new) - 1] - np.arange(len(group)) - 1
+        at, step = np.flatnonzero(left > 0), 1
+        while len(at):
+            apart = at[root[at] != root[at + step]]
+            alike = [part[(signatures[part] == signatures[part + step]).mean(axis=1) >= least_alike]
+                     for part in np.array_split(apart, len(apart) // 100_000 + 1)]
+            links[0] += alike
+            links[1] += [part + step for part in alike]
+            step += 1
+            at = at[left[at] >= step]
+            # Neighbours in a trie are the most alike, so most texts are joined after few steps.
+            if step & (step - 1) == 0 or not len(at):
+                root = local_components(len(root), np.concatenate(links[0]), np.concatenate(links[1]))
+    return root
+
+
+def likely_links(sketches: DataFrame, prefix: int, least_alike: float) -> DataFrame:
+    """(a, b): links that join all texts which share a subtree and agree in enough of their signatures.
+
+    Each text has one link, to the smallest text it was joined with anywhere; the other texts that
+    played this part for it are linked to that one. So there are about as many links as texts,
+    however large a family is.
+    """
+    entries = sketches.select("node", F.posexplode("subtrees").alias("tree", "subtree"))
     crowd = entries.groupBy("subtree").agg(F.count("*").alias("n")).where("n > 1")
     groups = (entries.join(crowd, "subtree")
               .withColumn("chunks", F.ceil(F.col("n") / CHUNK_TEXTS))
-              .select("subtree", "node", _blocks("chunks", "node").alias("block"))
+              .select("tree", "subtree", "node", _blocks("chunks", "node").alias("block"))
               .join(sketches.select("node", "signature"), "node")
-              .groupBy("subtree", "block")
+              .groupBy("tree", "subtree", "block")
               .agg(F.collect_list("node").alias("nodes"), F.collect_list("signature").alias("signatures"))
-              .where("size(nodes) > 1").select("nodes", "signatures"))
+              .where("size(nodes) > 1").select("tree", "nodes", "signatures"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes = batch.column(0).flatten().to_numpy(zero_copy_only=False)
-            signatures = np.frombuffer(b"".join(batch.column(1).flatten().to_pylist()), dtype=np.uint8)
-            signatures = signatures.reshape(len(nodes), -1) if len(nodes) else signatures
-            last = np.cumsum(batch.column(0).value_lengths().to_numpy())
-            left = np.repeat(last, np.diff(last, prepend=0)) - np.arange(len(nodes)) - 1
-            found_a, found_b = [], []
-            at, step = np.flatnonzero(left > 0), 1
-            while len(at):
-                alike = np.concatenate([(signatures[p] == signatures[p + step]).mean(axis=1) >= least_alike
-                                        for p in np.array_split(at, len(at) // 100_000 + 1)])
-                found_a.append(at[alike])
-                found_b.append(at[alike] + step)
-                step += 1
-                at = at[left[at] >= step]
-            if found_a:
-                root = local_components(len(nodes), np.concatenate(found_a), np.concatenate(found_b))
-                linked = np.flatnonzero(root != np.arange(len(nodes)))
-                yield pa.RecordBatch.from_pydict({"a": nodes[linked], "b": nodes[root[linked]]})
-
-    return groups.mapInArrow(compare, "a long, b long").distinct()
+            nodes = batch.column(1).flatten().to_numpy(zero_copy_only=False)
+            if not len(nodes):
+                continue
+            signatures = np.frombuffer(b"".join(batch.column(2).flatten().to_pylist()), dtype=np.uint8).reshape(len(nodes), -1)
+            sizes = batch.column(1).value_lengths().to_numpy()
+            group = np.repeat(np.arange(len(sizes)), sizes)
+            tree = np.repeat(batch.column(0).to_numpy(), sizes)
+            labels = signatures.reshape(len(nodes), TREES, LABEL_LENGTH)[np.arange(len(nodes)), tree]
+            order = np.lexsort([*labels.T[::-1], group])
+            nodes = nodes[order]
+            root = matched(labels[order], group[order], signatures[order], prefix, least_alike)
+            smallest = np.full(len(nodes), np.iinfo(np.int64).max)
+            np.minimum.at(smallest, root, nodes)
+            centre = smallest[root]
+            yield pa.RecordBatch.from_pydict({"a": nodes[centre != nodes], "b": centre[centre != nodes]})
+
+    joined = groups.mapInArrow(compare, "a long, b long").groupBy("a").agg(F.sort_array(F.collect_set("b")).alias("centres"))
+    return joined.select(F.explode(F.expr(
+        "concat(array(struct(a, centres[0] AS b)), transform(slice(centres, 2, size(centres)), c -> struct(c AS a, centres[0] AS b)))"))
+        .alias("link")).select("link.*").distinct()
 
 
 def count_links(pdf: pd.DataFrame, size: int, similarity: float) -> pd.DataFrame:
@@ -164,16 +199,16 @@ def similar_texts(spark: SparkSession, docs: DataFrame, similarity: float = 0.8,
     `links` counts the other texts that are similar; `root` is the same for texts joined by a chain of links.
     """
     tables = JobTables(spark, "near-duplicates")
-    texts = docs.select(text_node().alias("node"), "text").where("node IS NOT NULL")
-    sketches = tables.store(sketched(texts, prefix_length(similarity, recall), shingle_words))
+    # One row for each different text leaves a task, however many copies it has.
+    texts = (docs.select(text_node().alias("node"), "text").where("node IS NOT NULL")
+             .groupBy("node").agg(F.first("text").alias("text")))
+    prefix = prefix_length(similarity, recall)
+    sketches = tables.store(sketched(texts, prefix, shingle_words))
     # Five standard deviations of the estimate below the threshold: no true link is lost here.
-    width = TREES * prefix_length(similarity, recall)
-    likely = likely_links(sketches, similarity - 5 * (similarity * (1 - similarity) / width) ** 0.5)
-    families = connected_components(tables, likely)
+    least_alike = similarity - 5 * (similarity * (1 - similarity) / (TREES * LABEL_LENGTH)) ** 0.5
+    families = connected_components(tables, likely_links(sketches, prefix, least_alike))
     # Families grow with the corpus: the join never sends them to every task, however small they are.
-    members = (texts.join(families.hint("merge"), "node").groupBy("node")
-               .agg(F.first("root").alias("family"), F.first("text").alias("text")))
-    members = tables.store(members)
+    members = tables.store(texts.join(families.hint("merge"), "node").select("node", F.col("root").alias("family"), "text"))
     sizes = members.groupBy("family").agg(
         F.ceil(F.greatest(F.count("*") / CHUNK_TEXTS, F.sum(F.length("text")) / CHUNK_CHARS)).alias("chunks"))
     blocks = (members.join(sizes, "family")
@@ -214,11 +249,17 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, **settings) ->
     Documents with a missing or blank text are all kept.
     """
     similar = similar_texts(spark, docs, **settings).select("node", "root")
-    keyed = docs.select(F.struct("*").alias("row"), "doc_id", text_node().alias("node"))
-    nodes = keyed.where("node IS NOT NULL").groupBy("node").agg(F.count("*").alias("copies"))
-    grouped = (nodes.join(similar, "node", "left").where("copies > 1 OR root IS NOT NULL")
-               .select("node", F.coalesce("root", "node").alias("root")))
-    rows = keyed.join(grouped.hint("merge"), "node", "left")
-    first = (rows.where("root IS NOT NULL").groupBy("root")
-             .agg(F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id")).alias("row")))
-    return rows.where("root IS NULL").select("row.*").unionByName(first.select("row.*"))
+    rows = docs.select("doc_id", text_node().alias("node")).where("node IS NOT NULL")
+    # The choice is made on ids alone; a text's copies then go to many tasks, each with its own id.
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("first")
+    nodes = rows.groupBy("node").agg(F.count("*").alias("copies"), first).join(similar, "node", "left")
+    nodes = nodes.where("copies > 1 OR root IS NOT NULL").select("node", F.coalesce("root", "node").alias("root"), "first")
+    chosen = nodes.groupBy("root").agg(F.min("first").alias("chosen"))
+    grouped = nodes.join(chosen, "root").select("node", "root", "chosen")
+    places = (rows.distinct().join(grouped, "node")
+              .select(F.col("node").alias("of"), F.col("doc_id").alias("id"), "root",
+                      (F.col("node").eqNullSafe(F.col("chosen.node")) & F.col("doc_id").eqNullSafe(F.col("chosen.doc_id"))).alias("stays")))
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own"), text_node().alias("node"))
+    judged = keyed.join(places.hint("merge"), (F.col("node") == F.col("of")) & F.col("own").eqNullSafe(F.col("id")), "left")
+    repeated = judged.where("stays").groupBy("root").agg(F.first("row").alias("row"))
+    return judged.where("stays IS NULL").select("row.*").unionByName(repeated.select("row.*"))

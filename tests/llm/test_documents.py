@@ -78,6 +78,31 @@ def test_crowded_family_is_counted_in_blocks(spark, monkeypatch):
     assert {(r.class_id, r.links) for r in near_duplicates.similarity_join(spark, docs).collect()} == {(0, 29)}
 
 
+def test_links_grow_with_a_family_not_with_its_square(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CHUNK_TEXTS", 20)
+    rng = random.Random(5)
+    base = sentence(rng, 300).split()
+    texts = spark.createDataFrame([(i, " ".join([*base[:i % 290], "other", str(i), *base[i % 290 + 2:]])) for i in range(400)],
+                                  "node long, text string")
+    prefix = near_duplicates.prefix_length(0.8, 0.999)
+    sketches = near_duplicates.sketched(texts, prefix, 5).persist()
+    for size in (40, 400):
+        links = near_duplicates.likely_links(sketches.where(F.col("node") < size), prefix, 0.6).collect()
+        assert size - 1 <= len(links) < 1.5 * size
+        assert len({link.a for link in links} | {link.b for link in links}) == size
+
+
+def test_forest_finds_pairs_at_the_threshold(spark):
+    rng = random.Random(13)
+    rows = []
+    for pair in range(400):
+        words = sentence(rng, 94).split()
+        # 80 of 100 shingles are shared: 90 each, of which 10 at the end differ.
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join([*words[:84], *sentence(rng, 10).split()]))]
+    found = near_duplicates.similar_texts(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("links = 1").count() >= 0.99 * len(rows)
+
+
 def test_language_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     judged = language.identify(spark, docs).join(docs, "doc_id").where("held_out AND lang IS NOT NULL")
@@ -116,6 +141,17 @@ def test_a_rare_language_is_learned_beside_large_ones(spark):
     assert judged.where("lang <> lang_pred").isEmpty()
 
 
+def test_clean_documents_stay_however_many_languages_there_are(spark):
+    rng = random.Random(12)
+    words = [[sentence(rng, 1, rng.choice("klmnoprstu")) for _ in range(60)] for _ in range(150)]
+    clean = [(i, " ".join(rng.choices(words[i % 150], k=25)), f"l{i % 150:03}", None) for i in range(1500)]
+    junk = [(5000 + i, " ".join("".join(rng.choice("vwxyz0123456789#%") for _ in range(6)) for _ in range(25)), None, None) for i in range(50)]
+    kept = {r.doc_id for r in language.keep_identified(spark, documents(spark, clean + junk)).collect()}
+    assert kept == {row[0] for row in clean}
+    few = documents(spark, [row for row in clean if row[2] == "l007"])
+    assert language.keep_identified(spark, few).count() == few.count()
+
+
 def test_pattern_spans_equal_plain_regular_expressions():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     rng = random.Random(5)
