@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
-from cardwatch.functions import amount, file_day, text_time, try_amount, try_text_time
+from cardwatch.functions import amount, file_day, text_time, try_amount, try_text_time, ts_literal
 
 LINE_COLUMNS = schemas.TRANSACTION_LINE.fieldNames()
 FACT_COLUMNS = schemas.FACT_TRANSACTIONS.fieldNames()
@@ -52,6 +52,33 @@ def first_transactions(lines: DataFrame) -> DataFrame:
     return type_transactions(picked).select(*FACT_COLUMNS, "file_day")
 
 
+def check_conflicts(lines: DataFrame) -> None:
+    """Fail if one file holds two different lines with one ``trans_id``.
+
+    Only the id, the file's day and a digest of each line are compared.
+    """
+    narrow = with_file_day(lines).select("trans_id", "file_day", F.xxhash64(*LINE_COLUMNS).alias("digest"))
+    conflicts = (narrow.groupBy("trans_id", "file_day").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
+                 .filter("low <> high"))
+    conflicts.select(F.raise_error(F.concat(
+        F.lit("different lines with one trans_id in one file: "), F.col("trans_id")))).write.format("noop").mode("overwrite").save()
+
+
+def transactions_between(lines: DataFrame, start, end) -> DataFrame:
+    """The rows of :func:`first_transactions` with ``start <= trans_date < end``.
+
+    Whole lines are shuffled for that time only. Of all others, ids and file days are read, since
+    an earlier file may have the same transaction at another time. Conflicts are not looked for;
+    :func:`check_conflicts` does that.
+    """
+    at = text_time("trans_date")
+    dated = with_file_day(lines).select(*LINE_COLUMNS, "file_day")
+    wanted = dated.filter((at >= ts_literal(start)) & (at < ts_literal(end)))
+    first = (dated.select("trans_id", "file_day").join(wanted.select("trans_id"), "trans_id", "left_semi")
+             .groupBy("trans_id").agg(F.min("file_day").alias("file_day")))
+    return type_transactions(wanted.dropDuplicates().join(first, ["trans_id", "file_day"])).select(*FACT_COLUMNS)
+
+
 def first_blacklist_entries(lines: DataFrame) -> DataFrame:
     """One row per passport (exact text): the earliest date the earliest file gives it.
 

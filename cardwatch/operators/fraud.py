@@ -13,6 +13,8 @@ backfill a whole period.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,24 @@ def on_days(first_day, last_day, ts: str = "trans_date") -> Column:
     return (F.col(ts) >= _t(first_day)) & (F.col(ts) < F.date_add(_t(last_day), 1).cast("timestamp_ntz"))
 
 
+def needed_for(days: list[_dt.datetime], ts: str = "trans_date") -> Column:
+    """``ts`` is on one of these report days or in the hour before one, which the city rule looks back to.
+
+    Neighbouring days make one range, so the condition stays short and reaches the scan.
+    """
+    ranges: list[list[_dt.datetime]] = []
+    for day in sorted(days):
+        start, end = day - _dt.timedelta(seconds=CITY_HOP_MAX_GAP_SECONDS), day + _dt.timedelta(days=1)
+        if ranges and start <= ranges[-1][1]:
+            ranges[-1][1] = end
+        else:
+            ranges.append([start, end])
+    found = F.lit(False)
+    for start, end in ranges:
+        found = found | ((F.col(ts) >= ts_literal(start)) & (F.col(ts) < ts_literal(end)))
+    return found
+
+
 def report_rows(rows: DataFrame, event_type: str, report_dt: Column | None = None) -> DataFrame:
     """Rows in report shape: the transaction time, the client's passport, name and phone."""
     rdt = day_start("trans_date") if report_dt is None else report_dt

@@ -2,16 +2,64 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.functions import full_name, trim_key, ts_literal
+from cardwatch.functions import full_name, minus_second, plus_second, trim_key, ts_literal
 
 
 def _valid_at(ts: str, start: str, end: str):
     return (F.col(ts) >= F.col(start)) & (F.col(ts) <= F.col(end))
 
 
+def _all_time(versions: DataFrame, key: str) -> DataFrame:
+    """Versions and, for each key, rows without attributes for the times at which none is valid.
+
+    ``versions`` has ``key``, ``start``, ``end`` and ``found``, a struct that is NULL in the added rows.
+    Times are in whole seconds.
+    """
+    in_order = Window.partitionBy(key).orderBy("start")
+    placed = (versions.withColumn("last_end", F.coalesce(F.lag("end").over(in_order), F.lit(_BEFORE_ALL).cast("timestamp_ntz")))
+              .withColumn("is_last", F.lead("start").over(in_order).isNull()))
+    version = F.struct("start", "end", "found")
+    before = F.struct(plus_second("last_end").alias("start"), minus_second("start").alias("end"), F.lit(None).alias("found"))
+    after = F.struct(plus_second("end").alias("start"), F.lit(_AFTER_ALL).cast("timestamp_ntz").alias("end"), F.lit(None).alias("found"))
+    pieces = F.array(before, version, F.when(F.col("is_last"), after))
+    return (placed.select(key, F.explode(pieces).alias("piece"))
+            .where("piece IS NOT NULL AND piece.start <= piece.end").select(key, "piece.*"))
+
+
+_BEFORE_ALL, _AFTER_ALL = "0001-01-01 00:00:00", "9999-12-30 00:00:00"
+
+
+def _cut(timeline: DataFrame, key: str, versions: DataFrame, added: str) -> DataFrame:
+    """The timeline with each row cut where the versions of its ``key`` change, and what they hold as ``added``."""
+    v = _all_time(versions, "_of").withColumnsRenamed({"start": "_start", "end": "_end", "found": added})
+    overlap = (F.col("start") <= F.col("_end")) & (F.col("end") >= F.col("_start"))
+    return (timeline.join(v, (F.col(key) == F.col("_of")) & overlap, "left")
+            .withColumn("start", F.greatest("start", "_start")).withColumn("end", F.least("end", "_end"))
+            .drop("_of", "_start", "_end"))
+
+
+def card_timeline(cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
+    """One row for each stretch of time in which a card, its account and its holder all stay the same.
+
+    Columns: ``card_num`` without padding, ``start``, ``end`` (both inclusive), then what is known of
+    the account (``account_num``, ``valid_to``) and of the client; NULL from the first thing on that
+    has no version then. The stretches of a card do not overlap, and together they cover its versions.
+    """
+    def versions(history: DataFrame, key: str, *found) -> DataFrame:
+        return history.select(F.col(key).alias("_of"), F.col("effective_from").alias("start"),
+                              F.col("effective_to").alias("end"), F.struct(*found).alias("found"))
+
+    c = cards.select(trim_key("card_num").alias("card_num"), F.col("account_num").alias("_account"),
+                     F.col("effective_from").alias("start"), F.col("effective_to").alias("end"))
+    with_account = _cut(c, "_account", versions(accounts, "account_num", "account_num", "valid_to", "client"), "account")
+    with_client = _cut(with_account.withColumn("_client", F.col("account.client")), "_client", versions(
+        clients, "client_id", "client_id", "passport_num", "passport_valid_to", full_name().alias("fio"), "phone"), "holder")
+    return with_client.select("card_num", "start", "end", "account.account_num", "account.valid_to", "holder.*")
+
+
 def join_point_in_time(facts: DataFrame, cards: DataFrame, accounts: DataFrame, clients: DataFrame,
                        terminals: DataFrame, extra: list[str] | None = None,
                        card_found: str | None = None) -> DataFrame:
@@ -20,32 +68,25 @@ def join_point_in_time(facts: DataFrame, cards: DataFrame, accounts: DataFrame,
     Versions are matched on key equality plus ``effective_from <= trans_date <= effective_to``
     (tombstones count, so a removed card still resolves to its owner). Whatever is not found, and
     everything after it in the chain, is NULL. Histories must be free of overlapping versions,
-    which keeps exactly one row per transaction. The planner broadcasts histories that its size
-    statistics prove small and shuffles otherwise; skewed card or terminal keys are split by the
-    adaptive skew-join handling because the transactions stay on the preserved left side.
+    which keeps exactly one row per transaction.
+
+    The three histories behind a card are joined first, into :func:`card_timeline`, so the
+    transactions are shuffled at most twice: by card and by terminal. Very busy cards and terminals
+    are split by the adaptive skew-join handling because the transactions stay on the preserved side.
 
     ``extra`` names further transaction columns to keep; ``card_found`` names a column to add that
     tells a transaction without a card version from one whose card has no account version.
     """
     extra = extra or []
     f = facts.select("trans_id", "trans_date", F.col("card_num").alias("_card"), "terminal", *extra)
-    c = cards.select(trim_key("card_num").alias("_card_key"), F.col("account_num").alias("_c_acc"),
-                     F.col("effective_from").alias("_c_from"), F.col("effective_to").alias("_c_to"))
-    a = accounts.select(F.col("account_num").alias("_a_acc"), "valid_to", F.col("client").alias("_a_client"),
-                        F.col("effective_from").alias("_a_from"), F.col("effective_to").alias("_a_to"))
-    cl = clients.select("client_id", "passport_num", "passport_valid_to", full_name().alias("fio"), "phone",
-                        F.col("effective_from").alias("_l_from"), F.col("effective_to").alias("_l_to"))
     t = terminals.select(F.col("terminal_id").alias("_t_id"), "terminal_city",
                          F.col("effective_from").alias("_t_from"), F.col("effective_to").alias("_t_to"))
-    j = f.join(c, (F.col("_card") == F.col("_card_key")) & _valid_at("trans_date", "_c_from", "_c_to"), "left")
-    j = j.join(a, (F.col("_c_acc") == F.col("_a_acc")) & _valid_at("trans_date", "_a_from", "_a_to"), "left")
-    j = j.join(cl, (F.col("_a_client") == F.col("client_id")) & _valid_at("trans_date", "_l_from", "_l_to"),
-               "left")
+    held = card_timeline(cards, accounts, clients)
+    j = f.join(held, (F.col("_card") == F.col("card_num")) & _valid_at("trans_date", "start", "end"), "left")
     j = j.join(t, (F.col("terminal") == F.col("_t_id")) & _valid_at("trans_date", "_t_from", "_t_to"), "left")
-    return j.select("trans_id", "trans_date", F.col("_card").alias("card_num"),
-                    F.col("_a_acc").alias("account_num"), "valid_to", "client_id", "passport_num",
-                    "passport_valid_to", "fio", "phone", "terminal", "terminal_city", *extra,
-                    *([F.col("_card_key").isNotNull().alias(card_found)] if card_found else []))
+    return j.select("trans_id", "trans_date", F.col("_card").alias("card_num"), "account_num", "valid_to", "client_id",
+                    "passport_num", "passport_valid_to", "fio", "phone", "terminal", "terminal_city", *extra,
+                    *([F.col("start").isNotNull().alias(card_found)] if card_found else []))
 
 
 def cards_as_of(cards: DataFrame, accounts: DataFrame, clients: DataFrame, at) -> DataFrame:

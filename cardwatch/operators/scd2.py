@@ -6,8 +6,8 @@ A history row is one version of a business key, valid over the closed interval
 keeps the last attributes of a key removed at the source. The operators guarantee one open row
 per key, no gaps or overlaps, and idempotence: applying the same batch again changes nothing.
 
-Only open rows are ever touched, so closed rows pass through without a shuffle. Joins against
-a batch's keys broadcast the batch when its size is proven small and shuffle otherwise.
+Only open rows are ever touched, so closed rows pass through without a shuffle. Joins against a
+batch's keys carry no hints: the planner chooses from the sizes it finds.
 """
 
 from __future__ import annotations

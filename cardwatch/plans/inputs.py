@@ -127,14 +127,14 @@ class TableInputs:
         """The transactions fact as loading the files up to ``last_day`` leaves it.
 
         ``between`` keeps those from its first time up to, not including, its second. All lines are
-        still checked for conflicts: the test on ``trans_id`` comes first and evaluates the check.
+        still checked for conflicts.
         """
         def build():
-            rows = fact_ops.first_transactions(self.feed("transactions", last_day)).drop("file_day")
+            lines = self.feed("transactions", last_day)
             if between is None:
-                return rows
-            lo, hi = map(ts_literal, between)
-            return rows.filter(F.col("trans_id").isNotNull() & (F.col("trans_date") >= lo) & (F.col("trans_date") < hi))
+                return fact_ops.first_transactions(lines).drop("file_day")
+            fact_ops.check_conflicts(lines)
+            return fact_ops.transactions_between(lines, *between)
         return self.stored(("transactions", last_day, *(between or ())), build)
 
     def blacklist(self, last_day=None) -> DataFrame:
@@ -253,7 +253,8 @@ class LandingInputs(TableInputs):
         self.jdbc_options = jdbc_options
 
     def source(self, dim: Dimension) -> DataFrame:
-        return read_source_table(self.spark, self.source_location, dim.source_table, jdbc_options=self.jdbc_options)
+        return read_source_table(self.spark, self.source_location, dim.source_table, split_key=dim.source_key,
+                                 jdbc_options=self.jdbc_options)
 
     @cached_property
     def file_index(self) -> dict[str, dict[_dt.datetime, list[str]]]:

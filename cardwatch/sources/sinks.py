@@ -84,7 +84,7 @@ def append_new_by_day(spark: SparkSession, batch: DataFrame, path: str, schema:
 
 def write_report(rows: DataFrame, path: str) -> None:
     """Write report rows partitioned by report day, replacing the days they cover."""
-    out = rows.to(schemas.REP_FRAUD).withColumn("report_day", F.to_date("report_dt"))
+    out = rows.to(schemas.REP_FRAUD).withColumn("report_day", F.to_date("report_dt")).hint("rebalance", "report_day")
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("report_day").parquet(path))
 

@@ -20,27 +20,44 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def read_source_table(spark: SparkSession, location: str, table: str, *,
-                      partition_column: str | None = None, lower_bound: str | None = None,
-                      upper_bound: str | None = None, num_partitions: int | None = None,
-                      jdbc_options: dict | None = None) -> DataFrame:
+def range_predicates(key: str, bounds: list[str]) -> list[str]:
+    """SQL conditions that cut a table into ranges of a text key; every row meets exactly one.
+
+    ``bounds`` are the least keys of the ranges; the first range also takes what is below and rows
+    without a key.
+    """
+    inner = ["'" + bound.replace("'", "''") + "'" for bound in sorted(set(bounds))[1:]]
+    if not inner:
+        return ["1 = 1"]
+    return [f"{key} < {inner[0]} OR {key} IS NULL",
+            *[f"{key} >= {low} AND {key} < {high}" for low, high in zip(inner, inner[1:])], f"{key} >= {inner[-1]}"]
+
+
+def key_bounds_query(table: str, key: str, parts: int) -> str:
+    """SQL by which a database finds the least keys of ``parts`` ranges with equally many rows."""
+    ranked = f"SELECT {key} AS k, NTILE({parts}) OVER (ORDER BY {key}) AS part FROM {table} WHERE {key} IS NOT NULL"
+    return f"SELECT MIN(k) AS bound FROM ({ranked}) ranges GROUP BY part"
+
+
+def read_source_table(spark: SparkSession, location: str, table: str, *, split_key: str | None = None,
+                      splits: int | None = None, jdbc_options: dict | None = None) -> DataFrame:
     """Scan a bank source table in full, in parallel, with timestamps as stored.
 
     ``location`` is either a JDBC URL (``jdbc:...``), read with ``preferTimestampNTZ`` so that
-    times keep their wall-clock value whatever the session zone, optionally split into
-    ``num_partitions`` ranges of ``partition_column``; or a folder of parquet tables. The result
-    is conformed to the table's fixed schema.
+    times keep their wall-clock value whatever the session zone; or a folder of parquet tables.
+    With ``split_key``, a text column, a database is read in ``splits`` ranges of equally many rows
+    (by default one for each task the cluster runs at once). The result is conformed to the table's
+    fixed schema.
     """
     if location.startswith("jdbc:"):
-        reader = (spark.read.format("jdbc").option("url", location).option("dbtable", table)
-                  .option("preferTimestampNTZ", "true"))
-        if partition_column:
-            reader = (reader.option("partitionColumn", partition_column)
-                      .option("lowerBound", lower_bound).option("upperBound", upper_bound)
-                      .option("numPartitions", str(num_partitions or 8)))
-        for k, v in (jdbc_options or {}).items():
-            reader = reader.option(k, v)
-        df = reader.load()
+        options = {"preferTimestampNTZ": "true", **(jdbc_options or {})}
+        predicates = ["1 = 1"]
+        if split_key:
+            parts = splits or spark.sparkContext.defaultParallelism
+            bounds = (spark.read.format("jdbc").options(**options).option("url", location)
+                      .option("query", key_bounds_query(table, split_key, parts)).load())
+            predicates = range_predicates(split_key, [row[0] for row in bounds.collect()])
+        df = spark.read.jdbc(location, table, predicates=predicates, properties=options)
         df = df.toDF(*[c.lower() for c in df.columns])
     else:
         df = read_table(spark, location, table)

@@ -3,8 +3,8 @@
 Each micro-batch stores its new transactions (as :mod:`cardwatch.streaming.ingest` does) and
 then recomputes the alerts of the days it can have changed: a new transaction at time ``t``
 changes its own pairing and that of its successor, and only a successor less than an hour later
-can be flagged, so the days of ``t`` and ``t + 1 h`` are recomputed from all stored
-transactions and replace their alert partitions. A late line that falls between two
+can be flagged, so the days of ``t`` and ``t + 1 h`` are recomputed and replace their alert
+partitions. Of the stored transactions, those days and the hour before each are read. A late line that falls between two
 transactions therefore re-pairs them, and the alerts always reflect the data stored so far.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.constants import CITY_HOP_MAX_GAP_SECONDS
-from cardwatch.operators.fraud import city_hops
+from cardwatch.operators.fraud import city_hops, needed_for
 from cardwatch.operators.joins import join_point_in_time
 from cardwatch.session import path_exists
 from cardwatch.streaming.ingest import ingest_transaction_files, read_ingested
@@ -53,7 +53,7 @@ def run_city_hop_alerts(spark: SparkSession, landing_dir: str, work_dir: str, ca
         if not days:
             return
         s = new_rows.sparkSession
-        enriched = join_point_in_time(read_ingested(s, fact_path), cards, accounts, clients, terminals)
+        enriched = join_point_in_time(read_ingested(s, fact_path).filter(needed_for(days)), cards, accounts, clients, terminals)
         staging = f"{work_dir}/alert_staging/batch={batch_id}"
         alerts_for_days(enriched, days).withColumn("day", F.to_date("event_dt")) \
             .write.mode("overwrite").parquet(staging)
