@@ -1,8 +1,13 @@
 """Jobs that write or stamp tables, against rows derived in plain ways from their input."""
 
 import datetime as dt
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
 
 from cardwatch.plans import jobs
+from cardwatch.plans.inputs import TableInputs
 from tests.helpers import bag, duckdb_rows
 
 DIFFERENT_ROWS = "SELECT count(*) FROM (SELECT DISTINCT * FROM {})"
@@ -61,3 +66,52 @@ def test_only_tombstones_of_this_run_carry_its_time(spark, small_tables):
     assert sorted(r.client_id for r in rows) == sorted(k for k, in gone)
     assert len({r.effective_from for r in rows}) <= 1
     assert all(before <= r.effective_from <= dt.datetime.now() and r.effective_from.microsecond == 0 for r in rows)
+
+
+def snapshot(small_tables, name):
+    return duckdb_rows(small_tables, f"""SELECT terminal_id, terminal_type, terminal_city, terminal_address
+                                         FROM feed_terminals WHERE file_name = '{name}'""")
+
+
+def test_one_snapshot_continues_the_terminal_history(spark, small_tables):
+    columns = ["terminal_id", "terminal_type", "terminal_city", "terminal_address", "effective_from", "effective_to", "deleted_flg"]
+    through = bag(jobs.terminal_history(spark, small_tables, last_day="2025-02-15").select(*columns).collect())
+    assert bag(jobs.scd2_snapshot_delete(spark, small_tables).select(*columns).collect()) == through
+    # Without removals, terminals missing from the snapshot keep their open live version.
+    applied = bag(jobs.scd2_apply_snapshot(spark, small_tables).select(*columns).collect())
+    here = {row[0] for row in snapshot(small_tables, "terminals_15022025.xlsx")}
+    assert {row[0] for row in applied - through}.isdisjoint(here)
+    assert all(row[5] == dt.datetime(2999, 12, 31) and row[6] == "N" for row in applied - through)
+    assert all(row[0] not in here for row in through - applied)
+
+
+def test_unchanged_terminals_are_left_out(spark, small_tables):
+    stored = {tuple(r) for r in jobs.terminal_history(spark, small_tables, last_day="2025-02-14").select(
+        "terminal_id", "terminal_type", "terminal_city", "terminal_address").collect()}
+    want = [row for row in snapshot(small_tables, "terminals_15022025.xlsx") if None in row or row not in stored]
+    assert bag(jobs.anti_join_unchanged(spark, small_tables).collect()) == bag(want)
+
+
+@pytest.mark.parametrize("dimension", ["clients", "accounts", "cards", "terminals"])
+def test_histories_are_sound_after_a_run(spark, small_tables, dimension):
+    assert jobs.scd2_integrity_check(spark, small_tables, dim=dimension).collect() == []
+
+
+def test_reference_report_is_the_bag_of_its_rules(spark, small_tables):
+    day = "2025-02-02"
+    rules = (jobs.fraud_passport_reference, jobs.fraud_contract_reference, jobs.fraud_city_hop_reference)
+    want = sum((bag(rule(spark, small_tables, day=day).collect()) for rule in rules), Counter())
+    assert want and bag(jobs.fraud_report_reference(spark, small_tables, day=day).collect()) == want
+
+
+def test_a_day_is_refused_if_lines_conflict_on_another(spark, small_tables):
+    inputs = TableInputs(spark, small_tables)
+    day = (dt.datetime(2025, 2, 14), dt.datetime(2025, 2, 15))
+    assert inputs.transactions(between=day).count() > 0
+    lines = inputs.table("feed_transactions")
+    # Made-up fault: a line of another day that comes twice with different amounts.
+    twice = lines.where("file_name = 'transactions_20022025.txt'").limit(1).withColumn("amt", F.lit("0,01"))
+    faulty = TableInputs(spark, small_tables)
+    faulty._tables["feed_transactions"] = lines.unionByName(twice)
+    with pytest.raises(Exception, match="different lines with one trans_id"):
+        faulty.transactions(between=day)

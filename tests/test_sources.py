@@ -2,11 +2,14 @@
 
 import os
 import tempfile
+import tracemalloc
 
+import duckdb
 import pytest
 
 from cardwatch.sources.feeds import feed_completeness, read_transactions_csv
-from cardwatch.sources.workbooks import read_blacklist_xlsx, read_terminals_xlsx
+from cardwatch.sources.tables import key_bounds_query, range_predicates
+from cardwatch.sources.workbooks import read_blacklist_xlsx, read_terminals_xlsx, sheet_rows
 from tests.helpers import bag
 from tests.workbooks import workbook
 
@@ -44,6 +47,30 @@ def test_workbooks_read_named_sheet_by_position(spark):
         read_terminals_xlsx(spark, f"{d}/passport_blacklist_*.xlsx").collect()
 
 
+def test_memory_stays_flat_as_a_sheet_grows():
+    peaks = []
+    for rows in (2_000, 20_000):
+        content = workbook({"blacklist": [["2025-01-26", f"passport {i % 50}"] for i in range(rows)]})
+        tracemalloc.start()
+        assert sum(1 for _ in sheet_rows(content, "blacklist", 2)) == rows
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0]
+
+
+def test_key_ranges_hold_every_row_once(spark):
+    keys = [None, "", "000017", "000018", "0001", "O'Hara", "VIP-3", "Я"]
+    duck = duckdb.connect()
+    duck.execute("CREATE TABLE clients AS SELECT unnest(?) AS client_id", [keys])
+    for parts in (1, 2, 3, 20):
+        bounds = [b for b, in duck.execute(key_bounds_query("clients", "client_id", parts)).fetchall()]
+        ranges = [[k for k, in duck.execute(f"SELECT client_id FROM clients WHERE {p}").fetchall()]
+                  for p in range_predicates("client_id", bounds)]
+        assert len(ranges) == min(parts, 7) and sorted(map(str, sum(ranges, []))) == sorted(map(str, keys))
+        assert max(map(len, ranges)) <= 7 // parts + 2
+    assert range_predicates("client_id", []) == ["1 = 1"]
+
+
 def test_feed_completeness_counts_files_per_feed_and_day(spark):
     names = spark.createDataFrame([("transactions_01022025.txt",), ("passport_blacklist_01022025.xlsx",),
                                    ("terminals_01022025.xlsx",), ("transactions_02022025.txt",),
