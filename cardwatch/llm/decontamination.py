@@ -1,13 +1,13 @@
 """Find benchmark items inside documents: SimHash fingerprints of item-sized windows, then exact verification.
 
-Each item is compared with windows of its own number of words. Windows whose 64-bit fingerprint is
-within the radius of the item's are candidates; the fingerprint is cut into four blocks, and of two
+Each item is compared with windows of its own number of words that share a shingle with it. Those whose
+64-bit fingerprint is within the radius of the item's are candidates; the fingerprint is cut into four blocks, and of two
 fingerprints within the radius at least one block differs in no more than a quarter of it, so that
 testing blocks first loses none. Candidates are then compared exactly by the weighted Jaccard
 similarity of their five-word shingles, weighted by how often each occurs.
 
-A window that shares no shingle with an item has similarity 0, so only windows around a shared
-shingle are fingerprinted.
+A window that shares no shingle with an item has similarity 0, so nothing is lost by fingerprinting only
+windows around a shared shingle. The radius is wide enough that the fingerprints lose no match either.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from cardwatch.llm.words import shingles, slices, split_words
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# At similarity 0.8 fingerprints differ in 10 bits on average, standard deviation 3.
-RADIUS = 20
+# At similarity 0.8 fingerprints differ in 10 bits on average, standard deviation 3: this is six of them more.
+RADIUS = 28
 BLOCKS = 4
 # Items sent to the executors at once; a larger benchmark is compared in several rounds.
 ITEMS_AT_ONCE = 20_000

@@ -68,10 +68,13 @@ def mix(spark: SparkSession, docs: DataFrame, budget: float = 1.0, entropy: floa
 
     `budget` is the number of tokens to fill, as a multiple of all tokens; `entropy` the mix's
     entropy as a share of that of equal weights; no source is repeated more than `max_repetition`
-    times on average. Reading the rows by mix_epoch and mix_order gives the permutations. Each source ends
-    within one document of its budget. Tokens are runs of non-blank characters; documents without
-    any take no part. Documents without a source are a source of their own.
+    times on average. `mix_order`, from 0 to 1, is the place of a use in the whole mix: each source's
+    permutations are spread evenly over it, one after another, so any long stretch holds the target
+    weights. `mix_epoch` numbers a source's permutations. Each source ends within one document of its budget. Tokens are runs of non-blank characters; documents without
+    any take no part. Documents without a source are a source of their own. Columns of these three
+    names that an earlier mix left are replaced.
     """
+    docs = docs.drop("mix_epoch", "mix_order", "mix_weight")
     tables = JobTables(spark, "source-mixing")
     tokens = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0))
     key = F.xxhash64("doc_id", "text")
@@ -89,7 +92,7 @@ def mix(spark: SparkSession, docs: DataFrame, budget: float = 1.0, entropy: floa
             .withColumn("wanted", F.col("weight") * F.lit(budget) * F.lit(total))
             .withColumn("whole", F.floor(F.col("wanted") / F.col("own")).cast("int"))
             .withColumn("rest", F.col("wanted") - F.col("whole") * F.col("own"))
-            .select(F.col("name").alias("of"), "weight", "whole", "rest"))
+            .select(F.col("name").alias("of"), "weight", "whole", "rest", (F.col("rest") / F.col("own")).alias("last_pass")))
     place = F.struct(F.xxhash64(F.lit(17), "whole", "block").alias("at"), "block")
     of_source = F.col("name").eqNullSafe(F.col("of"))
     upto = F.sum("tokens").over(Window.partitionBy("name").orderBy(place))
@@ -105,6 +108,9 @@ def mix(spark: SparkSession, docs: DataFrame, budget: float = 1.0, entropy: floa
     in_block = Window.partitionBy("name", "block").orderBy(F.xxhash64(F.lit(17), "whole", "key"), "key")
     last = (planned.where(place == F.col("cut")).withColumn("upto", F.sum("tokens").over(in_block.rowsBetween(
         Window.unboundedPreceding, Window.currentRow))).where("upto - tokens < left").withColumn("epoch", F.col("whole")))
-    columns = ["row.*", F.col("epoch").alias("mix_epoch"), F.xxhash64(F.lit(17), "epoch", "key").alias("mix_order"),
+    drawn = F.pmod(F.xxhash64(F.lit(17), "epoch", "key"), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    length = F.when(F.col("epoch") < F.col("whole"), 1.0).otherwise(F.col("last_pass"))
+    order = (F.col("epoch") + drawn * length) / (F.col("whole") + F.col("last_pass"))
+    columns = ["row.*", F.col("epoch").alias("mix_epoch"), order.alias("mix_order"),
                F.col("weight").alias("mix_weight")]
     return whole.select(*columns).union(last.select(*columns))

@@ -207,6 +207,17 @@ def test_mix_meets_weights_and_repetition(spark):
     assert abs(natural.where("source = 'small'").count() - 100) <= 1
 
 
+def test_every_stretch_of_the_mix_has_the_target_weights(spark):
+    rng = random.Random(2)
+    rows = [(i, sentence(rng, 20), None, "big" if i % 10 else "small") for i in range(4000)]
+    used = source_mixing.mix(spark, documents(spark, rows), entropy=1.0, max_repetition=3.0)
+    order = [r.source for r in used.orderBy("mix_order").select("source").collect()]
+    for at in range(0, len(order) - 800, 400):
+        assert abs(order[at:at + 800].count("small") / 800 - 0.3) < 0.07
+    again = source_mixing.mix(spark, used, entropy=0.0)
+    assert again.columns == used.columns and again.select("mix_epoch").count() > 0
+
+
 def test_mix_of_odd_rows(spark, odd):
     used = source_mixing.mix(spark, odd, entropy=0.0)
     assert used.columns == [*odd.columns, "mix_epoch", "mix_order", "mix_weight"]
