@@ -26,13 +26,15 @@ FEED_BLACKLIST = "passport_blacklist"
 FEED_TERMINALS = "terminals"
 FEEDS = (FEED_TRANSACTIONS, FEED_BLACKLIST, FEED_TERMINALS)
 
-# Result value of a successful operation.
+# Result values of an operation.
 RESULT_SUCCESS = "SUCCESS"
+RESULT_REJECT = "REJECT"
 
 # Fraud report event types.
 EVENT_PASSPORT = "1"
 EVENT_CONTRACT = "2"
 EVENT_CITY_HOP = "3"
+EVENT_AMOUNT_GUESSING = "4"
 
 # Largest gap, in seconds, between two transactions in different cities that the city rule flags
 # (the gap must be strictly smaller).

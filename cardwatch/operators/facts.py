@@ -79,6 +79,24 @@ def transactions_between(lines: DataFrame, start, end) -> DataFrame:
     return type_transactions(wanted.dropDuplicates().join(first, ["trans_id", "file_day"])).select(*FACT_COLUMNS)
 
 
+def corrections(lines: DataFrame) -> DataFrame:
+    """Transactions that the bank sent again with other values: the newest line of each, typed.
+
+    Adds ``stored_amt``, the amount as the earliest file gives it, and ``file_name``, the file of
+    the newest line. Values are compared after typing; a value changed and changed back is none.
+    """
+    values = [c for c in FACT_COLUMNS if c != "trans_id"]
+    line = F.struct(*[c for c in LINE_COLUMNS if c != "trans_id"]).alias("line")
+    sent = (with_file_day(lines).select("trans_id", "file_day", "file_name", line).groupBy("trans_id").agg(
+        F.min(F.struct("file_day", "line")).alias("first"), F.max(F.struct("file_day", "file_name", "line")).alias("newest"))
+        .filter("first.file_day < newest.file_day OR first.line <> newest.line"))
+    before = type_transactions(sent.select("trans_id", "first.line.*", F.col("newest").alias("newest")))
+    before = before.select("trans_id", F.struct(*values).alias("stored"), "newest")
+    after = type_transactions(before.select("trans_id", "newest.line.*", "stored", F.col("newest.file_name").alias("file_name")))
+    changed = ~F.struct(*values).eqNullSafe(F.col("stored"))
+    return after.filter(changed).select(*FACT_COLUMNS, F.col("stored.amt").alias("stored_amt"), "file_name")
+
+
 def first_blacklist_entries(lines: DataFrame) -> DataFrame:
     """One row per passport (exact text): the earliest date the earliest file gives it.
 

@@ -15,13 +15,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
 from cardwatch.constants import (CITY_HOP_MAX_GAP_SECONDS, EVENT_CITY_HOP, EVENT_CONTRACT,
-                                 EVENT_PASSPORT, RESULT_SUCCESS)
+                                 EVENT_PASSPORT, RESULT_REJECT, RESULT_SUCCESS)
 from cardwatch.functions import day_start, gap_seconds, minute_field, open_end, ts_literal
+from cardwatch.functions.columns import epoch_seconds
 from cardwatch.operators.sequences import add_neighbour, add_rank
 
 REPORT_COLUMNS = schemas.REP_FRAUD.fieldNames()
@@ -178,6 +179,29 @@ def report_changes(first: DataFrame, final: DataFrame) -> DataFrame:
             .select(*REPORT_COLUMNS, "change"))
 
 
+def amount_guesses(facts: DataFrame, least_attempts: int = 3, within_seconds: int = 1200) -> DataFrame:
+    """Successful transactions right after several rejected ones on their card, with ever smaller amounts.
+
+    Adds ``attempts``: the length of the unbroken run of rejected transactions directly before, none
+    longer ago than ``within_seconds``, whose amounts strictly fall down to the successful one's. A
+    card's transactions are cut into stretches of that length, each judged together with the one
+    before it, so a very busy card is spread over many tasks.
+    """
+    rows = facts.filter(F.col("card_num").isNotNull() & F.col("trans_date").isNotNull()).withColumn("_at", epoch_seconds("trans_date"))
+    own = F.floor(F.col("_at") / within_seconds)
+    rows = rows.withColumn("_own", own).withColumn("_stretch", F.explode(F.array(own, own + 1)))
+    in_order = Window.partitionBy("card_num", "_stretch").orderBy("_at", "trans_id")
+    by_time = Window.partitionBy("card_num", "_stretch").orderBy("_at").rangeBetween(Window.unboundedPreceding, -within_seconds - 1)
+    falls = F.coalesce((F.col("oper_result") == RESULT_REJECT) & (F.col("amt") > F.lead("amt").over(in_order)), F.lit(False))
+    placed = rows.withColumn("_place", F.row_number().over(in_order)).withColumn("_falls", falls)
+    last_other = F.max(F.when(~F.col("_falls"), F.col("_place"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    too_old = F.count("*").over(by_time)
+    attempts = F.col("_place") - 1 - F.greatest(F.coalesce(last_other, F.lit(0)), too_old)
+    return (placed.withColumn("attempts", attempts.cast("long"))
+            .filter((F.col("_own") == F.col("_stretch")) & (F.col("oper_result") == RESULT_SUCCESS) & (F.col("attempts") >= least_attempts))
+            .select(*facts.columns, "attempts"))
+
+
 # Rules as the original report SQL wrote them.
 
 def passport_rule_reference(chain: DataFrame, blacklist: DataFrame, day) -> DataFrame:
