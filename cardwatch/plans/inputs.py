@@ -129,13 +129,16 @@ class TableInputs:
         ``between`` keeps those from its first time up to, not including, its second. All lines are
         still checked for conflicts.
         """
-        def build():
-            lines = self.feed("transactions", last_day)
-            if between is None:
-                return fact_ops.first_transactions(lines).drop("file_day")
-            fact_ops.check_conflicts(lines)
-            return fact_ops.transactions_between(lines, *between)
-        return self.stored(("transactions", last_day, *(between or ())), build)
+        lines = self.feed("transactions", last_day)
+        if between is None:
+            return self.stored(("transactions", last_day), lambda: fact_ops.first_transactions(lines).drop("file_day"))
+
+        def checked():
+            _, rows = self.prepare(lambda: fact_ops.check_conflicts(lines),
+                                   lambda: self.stored(("transactions", last_day, *between),
+                                                       lambda: fact_ops.transactions_between(lines, *between)))
+            return rows
+        return self._memo(("checked", last_day, *between), checked)
 
     def blacklist(self, last_day=None) -> DataFrame:
         """The blacklist fact as loading the workbooks up to ``last_day`` leaves it."""
