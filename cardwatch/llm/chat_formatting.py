@@ -6,7 +6,7 @@ system message stays one. Only the assistant's text, with its end mark, is train
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SYSTEM = "system"
@@ -29,20 +29,27 @@ def render_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
 
     `mask` lists runs of characters of `rendered` as (length, trained); the lengths add up to its own.
     Messages are in order of turn, those without one last; equal turns are ordered by role and text,
-    and a message that is repeated as a whole counts once. `part` numbers stretches of turns. Where
-    many messages share a stretch it is cut into further splits, each in order. A message
+    and a message that is repeated as a whole, turn included, counts once. `part` numbers stretches
+    of turns. Where many messages share a stretch it is cut into further splits, which follow one
+    another in order of turn; only the messages of one crowded turn, which have no order, are dealt out. A message
     without a role is said by an unnamed user, whose view is not rendered; without text it is empty.
     Dialogues with nothing but system or unnamed messages, and messages without conv_id, have no rows.
     """
     said = (turns.where("conv_id IS NOT NULL")
             .select("conv_id", "turn", F.col("role").alias("speaker"), F.coalesce("text", F.lit("")).alias("text"),
-                    F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(-1)).alias("part"))
-            .distinct())
-    crowded = (said.groupBy("conv_id", "part").agg(F.count("*").alias("n")).where(F.col("n") > 2 * turns_per_part)
-               .select("conv_id", "part", F.ceil(F.col("n") / turns_per_part).alias("splits")))
+                    F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(-1)).alias("part")))
+    said = said.where("turn IS NOT NULL").distinct().unionByName(said.where("turn IS NULL"))
+    stretch = Window.partitionBy("conv_id", "part")
+    before = F.sum("n").over(stretch.orderBy("turn")) - F.col("n")
+    crowded = (said.groupBy("conv_id", "part", "turn").agg(F.count("*").alias("n"))
+               .withColumn("before", before).withColumn("in_part", F.sum("n").over(stretch))
+               .where(F.col("in_part") > 2 * turns_per_part)
+               .select(F.col("conv_id").alias("of"), F.col("part").alias("at_part"), F.col("turn").alias("at_turn"),
+                       F.floor(F.col("before") / turns_per_part).alias("first"), F.ceil(F.col("n") / turns_per_part).alias("splits")))
     message = F.struct(F.col("turn").isNull().alias("late"), "turn", "speaker", "text")
-    parts = (said.join(crowded, ["conv_id", "part"], "left")
-             .withColumn("split", F.coalesce(F.pmod(F.xxhash64("turn", "speaker", "text"), F.col("splits")), F.lit(0)))
+    same_turn = (F.col("conv_id") == F.col("of")) & (F.col("part") == F.col("at_part")) & F.col("turn").eqNullSafe(F.col("at_turn"))
+    dealt = F.col("first") + F.pmod(F.xxhash64("speaker", "text"), F.col("splits"))
+    parts = (said.join(crowded, same_turn, "left").withColumn("split", F.coalesce(dealt, F.lit(0)))
              .groupBy("conv_id", "part", "split").agg(F.array_sort(F.collect_list(message)).alias("messages")))
     speakers = said.where(F.col("speaker") != SYSTEM).select("conv_id", F.col("speaker").alias("perspective")).distinct()
 

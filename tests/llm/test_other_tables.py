@@ -74,3 +74,18 @@ def test_urls_are_judged_by_the_longest_rule_then_by_terms(spark):
     df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("host", F.lit(1))
     got = url_filter.judge_urls(df).orderBy("page_id").collect()
     assert [(r.host, r.path, r.rule, r.verdict) for r in got] == list(urls.values())
+
+
+def test_crowded_dialogue_is_cut_in_order_of_turn(spark):
+    # Made up: 600 messages in 60 turns of ten speakers.
+    rows = [(1, i // 10, f"s{i % 10}", f"message {i:03}") for i in range(600)]
+    df = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    seen = chat_formatting.render_perspectives(df, turns_per_part=64).where("perspective = 's0'").orderBy("part", "split").collect()
+    assert len(seen) > 3 and max(r.n_messages for r in seen) <= 128
+    texts = [line for r in seen for line in r.rendered.split("<|end|>\n") if line]
+    assert [t.rsplit("\n", 1)[1] for t in texts] == [row[3] for row in rows]
+
+
+def test_repeated_messages_without_a_turn_are_kept(spark):
+    df = spark.createDataFrame([(1, None, "ann", "again")] * 3 + [(1, 4, "ann", "once")] * 2, "conv_id long, turn int, role string, text string")
+    assert sum(r.n_messages for r in chat_formatting.render_perspectives(df).collect()) == 4
