@@ -22,9 +22,8 @@ from cardwatch.llm.words import slice_hashes, slices, split_words
 GRADES = 4
 # Beginnings of words catch inflected forms.
 BEGINNINGS = (4, 5)
-# Labelled documents the model is fitted to, and the features it may use.
+# Abusive documents the model is fitted to, and as many harmless ones.
 MAX_DOCUMENTS = 20_000
-MAX_FEATURES = 4000
 
 
 class Severity(NamedTuple):
@@ -65,7 +64,7 @@ def _typical(drawn: DataFrame) -> np.ndarray:
     found = (drawn.mapInPandas(count, "feature long, n long, bad long").groupBy("feature")
              .agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).where("bad >= 5")
              .withColumn("z", (F.col("bad") - expected) / F.sqrt(expected * (1 - share) + 1e-9)).where("z >= 6")
-             .orderBy(F.desc("z"), "feature").limit(MAX_FEATURES).select("feature").toPandas())
+             .select("feature").toPandas())
     return np.sort(found["feature"].to_numpy(np.int64).view(np.uint64))
 
 
@@ -110,15 +109,18 @@ def fit_ordinal(row: np.ndarray, column: np.ndarray, grades: np.ndarray, width:
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> Severity:
-    """Fit to about MAX_DOCUMENTS labelled documents, drawn by a hash of their id.
+    """Fit to about MAX_DOCUMENTS abusive and as many harmless documents, drawn by a hash of their id.
 
-    `labels` has doc_id and toxic (0 or 1). A document labelled both ways counts as abusive.
+    `labels` has doc_id and toxic (0 or 1). A document labelled both ways counts as abusive. Abusive
+    ones are drawn on their own, so however rare they are, the model learns from them; the
+    thresholds are then moved to the shares that all labels have.
     """
-    usable = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-    share = min(1.0, MAX_DOCUMENTS / max(1, usable.count()))
-    drawn = (usable.where(in_share(F.xxhash64("doc_id", F.lit(5)), share))
-             .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    # The drawn labels are bounded by MAX_DOCUMENTS.
+    usable = (labels.select("doc_id", (F.col("toxic") > 0).cast("int").alias("toxic")).where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    counts = dict(usable.groupBy("toxic").count().collect())
+    clean_share, toxic_share = (min(1.0, MAX_DOCUMENTS / max(1, counts.get(value, 0))) for value in (0, 1))
+    drawn = usable.where(in_share(F.xxhash64("doc_id", F.lit(5)), F.when(F.col("toxic") == 1, toxic_share).otherwise(clean_share)))
+    # The drawn labels are bounded by twice MAX_DOCUMENTS.
     drawn = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic").persist()
     known = _typical(drawn)
 
@@ -139,7 +141,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> Severity:
     grades = np.where(toxic, 1 + (n[:, None] > cuts).sum(axis=1), 0) if len(rows) else np.zeros(0, dtype=int)
     row = np.repeat(np.arange(len(rows)), [len(f) for f in rows["found"]])
     column = np.concatenate([np.zeros(0, dtype=int), *rows["found"]]).astype(int)
-    return Severity(known, *fit_ordinal(row, column, grades.astype(int), len(known)))
+    weights, thresholds = fit_ordinal(row, column, grades.astype(int), len(known))
+    return Severity(known, weights, thresholds + np.log(toxic_share / clean_share))
 
 
 def grade(spark: SparkSession, docs: DataFrame, model: Severity) -> DataFrame:
