@@ -25,7 +25,7 @@ from cardwatch.llm.personal_data_examples import LINES
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ("O", *(f"{p}-{k}" for k in KINDS for p in "BI"))
 FEATURES = 1 << 12
-# Words this far from a digit or an address sign are always ordinary text.
+# Words further than this from a digit, an address sign or a dotted name are always ordinary text.
 CONTEXT = 3
 
 Span = tuple[str, int, int]
@@ -36,7 +36,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
-_CLUE = re.compile(r"[0-9@]|\b[Dd][Oo][Tt]\b|[(\[][Aa][Tt][)\]]")
+# Nothing without one of these can pass a kind's check.
+_CLUE = re.compile(r"[0-9@]|\b[Dd][Oo][Tt]\b|[A-Za-z-]\.[A-Za-z-]")
 _WORD = re.compile(r"\S+")
 
 
@@ -100,9 +101,9 @@ _REPEATED = re.compile(r"(.)\1+")
 
 
 def _shape(word: str) -> tuple[str, int, str]:
-    short = _REPEATED.sub(r"\1", word[:60].translate(_SHAPE))
+    short = _REPEATED.sub(r"\1", word.translate(_SHAPE))
     plain = word.strip(".,:;!?()[]").lower()
-    return short, min(sum(map(str.isdigit, word[:60])), 20), plain if len(plain) < 8 and plain.isalpha() else ""
+    return short, min(sum(map(str.isdigit, word)), 20), plain if len(plain) < 8 and plain.isalpha() else ""
 
 
 def _features(words: list[str]) -> np.ndarray:
