@@ -13,8 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Characters beyond this code point (a few historic scripts) separate words.
-KNOWN_CHARACTERS = 0x30000
+# No character from this code point on is a letter or digit.
+KNOWN_CHARACTERS = 0x34000
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
 

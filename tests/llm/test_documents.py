@@ -11,6 +11,7 @@ import corpus_pipeline
 from cardwatch.llm import (decontamination, language, near_duplicates, personal_data, source_mixing, token_counts,
                            toxicity)
 from cardwatch.llm.storage import in_share
+from cardwatch.llm.words import split_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node string, row int, tokens string"
 
@@ -171,6 +172,19 @@ def test_random_field_adds_other_spellings():
     assert [(k, text[a:b]) for k, a, b in more] == [("phone", "(415) 555-0133"), ("email", "bob.k at example dot org")]
 
 
+def test_random_field_reads_addresses_without_any_sign():
+    texts = ["you can write to bob at example.org for the keys", "take a look at example.org and see", "he works at example.com since then"]
+    found = personal_data.find_all(texts, personal_data.trained())
+    assert [[(k, text[a:b]) for k, a, b in more] for text, (_, more) in zip(texts, found)] == [[("email", "bob at example.org")], [], []]
+
+
+def test_every_letter_and_digit_belongs_to_a_word():
+    text = "".join(map(chr, range(0x110000))).encode("utf-32-le", "surrogatepass").decode("utf-32-le", "surrogatepass")
+    words = split_words([text])
+    inside = [c for a, b in zip(words.start, words.end) for c in text[a:b]]
+    assert inside == [c for c in text if c.isalnum()]
+
+
 def test_personal_data_of_odd_rows(spark, odd):
     rows = personal_data.find_personal_data(odd).collect()
     assert len(rows) == odd.count() and all(r.spans == "" and r.n_email == 0 for r in rows)
@@ -266,6 +280,16 @@ def test_toxicity_orders_severity(spark, odd):
     assert toxicity.grade(spark, odd, toxicity.learn(odd, spark.createDataFrame([], "doc_id long, toxic int"))).count() == odd.count()
 
 
+def test_toxicity_is_learned_from_rare_labels(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_DOCUMENTS", 300)
+    rng = random.Random(8)
+    rows = [(i, sentence(rng, 20) + " you grobblewit, snoutface grobblewit" * (i % 500 == 0), None, None) for i in range(6000)]
+    docs = documents(spark, rows)
+    model = toxicity.learn(docs, spark.createDataFrame([(i, int(i % 500 == 0)) for i in range(6000)], "doc_id long, toxic int"))
+    got = toxicity.grade(spark, docs, model).toPandas()
+    assert (got["toxic"] == (got["doc_id"] % 500 == 0)).all()
+
+
 def test_pipeline_stages_keep_columns(spark, data_root):
     tables = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{tables}/documents.parquet")
