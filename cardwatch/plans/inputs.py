@@ -264,18 +264,24 @@ class LandingInputs(TableInputs):
         """Per feed, the file names of each file day, from the folder's listing alone."""
         index: dict[str, dict[_dt.datetime, list[str]]] = {k: {} for k in FEED_TABLES}
         kinds = {LANDING_FEEDS[t][0]: kind for kind, t in FEED_TABLES.items()}
-        names = list_landing(self.spark, self.landing_dir)
-        for r in names.select("file_name", feed_of().alias("feed"), file_day_or_null("file_name").alias("d")).collect():
+        for r in self.listing().select("file_name", feed_of().alias("feed"), file_day_or_null("file_name").alias("d")).collect():
             if r["feed"] is not None and r["d"] is not None:
                 index[kinds[f"{r['feed']}_"]].setdefault(r["d"], []).append(r["file_name"])
         return index
 
+    def listing(self) -> DataFrame:
+        """``file_name`` of every file in the folder."""
+        return list_landing(self.spark, self.landing_dir)
+
+    def path_of(self, name: str) -> str:
+        return f"{self.landing_dir}/{name}"
+
     def read_files(self, kind: str, names: list[str]) -> DataFrame:
         """The lines of these files of a feed."""
         _, read, schema = LANDING_FEEDS[FEED_TABLES[kind]]
         if not names:
             return schemas.empty(self.spark, schema).withColumn("file_name", F.lit("").cast("string"))
-        return read(self.spark, [f"{self.landing_dir}/{name}" for name in names])
+        return read(self.spark, [self.path_of(name) for name in names])
 
     def feed(self, kind: str, last_day=None, day=None) -> DataFrame:
         if day is None:

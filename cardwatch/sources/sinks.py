@@ -33,8 +33,9 @@ def stage_overwrite(batch: DataFrame, path: str) -> None:
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    # The schema is given, since a load without rows leaves a folder without files.
     if path_exists(spark, path):
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     return schemas.empty(spark, schema)
 
 
