@@ -74,8 +74,10 @@ def rebuild_warehouse(wh: Warehouse, inputs: ArchivedInputs, first_day=None, las
         history = inputs.history_after_load(SOURCE_DIMENSIONS[name], run_ts) if name in SOURCE_DIMENSIONS else inputs.terminal_history()
         return write_history(spark, history, DIMENSIONS[name], f"{out}/{DIMENSIONS[name].history_table}", None)
 
-    _, _, *folders = inputs.prepare(load_transactions, load_blacklist, *[(lambda n=n: load_history(n)) for n in DIMENSIONS])
-    write_folder_list(wh, last, dict(zip(DIMENSIONS, folders)))
+    # One after another: each covers the whole archive, so it fills the cluster on its own.
+    load_transactions()
+    load_blacklist()
+    write_folder_list(wh, last, {name: load_history(name) for name in DIMENSIONS})
 
     enriched = inputs.stored(("enriched",), lambda: inputs.enriched(run_ts=run_ts, facts=wh.transactions()))
     report_days = as_day(first_day or min(days, default=last)), as_day(last_day or last)
