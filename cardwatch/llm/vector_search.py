@@ -25,6 +25,8 @@ QUERIES_AT_ONCE = 8192
 # Vectors that the rotation is fitted to. The rotation decides the speed only, never the result.
 FITTED_VECTORS = 5000
 CHUNK = 1024
+# Pairs of a query and a vector that are looked at together, which bounds the memory of a search.
+PAIRS_AT_ONCE = 1 << 18
 
 
 class Search(NamedTuple):
@@ -81,35 +83,47 @@ def search_part(search: Search, ids: np.ndarray, vectors: np.ndarray) -> tuple[n
     best = (np.zeros(0, dtype=np.int64),) * 3
     # Room for the rounding of floating-point sums, far below 1, the step of exact scores.
     slack = 1e-9 * (1 + own[0].max(initial=0) * theirs[0].max(initial=0))
+
+    def best_of(queries: np.ndarray, chunk: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The best k of a chunk for each of these queries."""
+        first = search.cuts[0]
+        sums = search.rotated[queries, :first] @ rotated[chunk, :first].T
+        near = sums + np.outer(own[1][queries], theirs[1][chunk]) + slack >= floor[queries, None]
+        partial = sums[near]
+        q, v = np.nonzero(near)
+        q, v = queries[q], chunk[v]
+        for step, (lo, hi) in enumerate(zip(search.cuts, search.cuts[1:]), start=2):
+            partial = partial + np.einsum("ij,ij->i", search.rotated[q, lo:hi], rotated[v, lo:hi])
+            keep = partial + own[step][q] * theirs[step][v] + slack >= floor[q]
+            q, v, partial = q[keep], v[keep], partial[keep]
+        other = search.ids[q] != ids[v]
+        q, v = q[other], v[other]
+        scores = np.einsum("ij,ij->i", search.exact[q], vectors[v])
+        top = _rank(q, ids[v], scores, search.k)
+        return q[top], ids[v[top]], scores[top]
+
     for begin in range(0, len(order), CHUNK):
         chunk = order[begin:begin + CHUNK]
         open_ = np.flatnonzero(own[0] * theirs[0][chunk[0]] + slack >= floor)
         if not len(open_):
             break
-        q, v = np.divmod(np.arange(len(open_) * len(chunk)), len(chunk))
-        partial = np.zeros(len(q))
-        for step, (lo, hi) in enumerate(zip([0, *search.cuts], search.cuts)):
-            if step == 0:
-                partial = (search.rotated[open_, :hi] @ rotated[chunk, :hi].T).ravel()
-            else:
-                partial = partial + np.einsum("ij,ij->i", search.rotated[open_[q], lo:hi], rotated[chunk[v], lo:hi])
-            keep = partial + own[step + 1][open_[q]] * theirs[step + 1][chunk[v]] + slack >= floor[open_[q]]
-            q, v, partial = q[keep], v[keep], partial[keep]
-        q, v = open_[q], chunk[v]
-        other = search.ids[q] != ids[v]
-        q, v = q[other], v[other]
-        scores = np.concatenate([np.einsum("ij,ij->i", search.exact[a], vectors[b])
-                                 for a, b in zip(np.array_split(q, len(q) // 200_000 + 1),
-                                                 np.array_split(v, len(q) // 200_000 + 1))])
-        found = [np.concatenate(pair) for pair in zip(best, (q, ids[v], scores))]
+        at_once = max(1, PAIRS_AT_ONCE // len(chunk))
+        parts = [best_of(open_[i:i + at_once], chunk) for i in range(0, len(open_), at_once)]
+        found = [np.concatenate(column) for column in zip(best, *parts)]
         top = _rank(*found, search.k)
         best = tuple(x[top] for x in found)
-        full = np.flatnonzero(np.bincount(best[0], minlength=len(floor)) == search.k)
-        last = np.searchsorted(best[0], full, side="right") - 1
-        floor[full] = np.maximum(floor[full], best[2][last])
+        floor = np.maximum(floor, _reached(best, len(floor), search.k))
     return best
 
 
+def _reached(best: tuple[np.ndarray, np.ndarray, np.ndarray], n_queries: int, k: int) -> np.ndarray:
+    """The score that k vectors reach for each query, minus infinity where fewer were found."""
+    reached = np.full(n_queries, -np.inf)
+    full = np.flatnonzero(np.bincount(best[0], minlength=n_queries) == k)
+    reached[full] = best[2][np.searchsorted(best[0], full, side="right") - 1]
+    return reached
+
+
 def top_inner_products(spark: SparkSession, vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """(query_id, rank, vec_id, score): for each query the k vectors with the highest inner product, itself left out.
 
@@ -122,7 +136,6 @@ def top_inner_products(spark: SparkSession, vectors: DataFrame, is_query: Column
     usable = tables.store(usable.groupBy("vec_id").agg(F.max("numbers").alias("numbers"))
                           .withColumn("length", F.aggregate("numbers", F.lit(0.0), lambda s, x: s + x * x))
                           .repartitionByRange(F.desc("length")))
-    queries = usable.where(is_query)
     width, n_queries, n = usable.agg(F.max(F.size("numbers")), F.count_if(is_query), F.count("*")).first()
     rounds = max(1, math.ceil(n_queries / QUERIES_AT_ONCE))
     width = max(width or 1, 1)
@@ -130,18 +143,25 @@ def top_inner_products(spark: SparkSession, vectors: DataFrame, is_query: Column
     fitted = _matrix(sample["numbers"], width).astype(float)
     rotation = np.linalg.eigh(fitted.T @ fitted)[1][:, ::-1]
     cuts = sorted({max(1, width // 4), max(1, width // 2), width})
-    # The longest vectors set a first floor for every query.
     longest = usable.orderBy(F.desc("length"), "vec_id").limit(CHUNK).select("vec_id", "numbers").toPandas()
-    longest_ids, longest = longest["vec_id"].to_numpy(np.int64), _matrix(longest["numbers"], width)
+    shared = spark.sparkContext.broadcast((rotation, longest["vec_id"].to_numpy(np.int64), _matrix(longest["numbers"], width)))
+
+    def prepared(ids: np.ndarray, numbers: pd.Series, known: np.ndarray, rotation: np.ndarray) -> Search:
+        exact = _matrix(numbers, width)
+        return Search(ids, exact, rotation, exact @ rotation, cuts, k, known)
+
+    def with_floor(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The longest vectors set a first floor for every query."""
+        turn, *vectors = shared.value
+        for pdf in batches:
+            search = prepared(pdf["vec_id"].to_numpy(np.int64), pdf["numbers"], np.full(len(pdf), -np.inf), turn)
+            yield pdf.assign(known=_reached(search_part(search, *vectors), len(pdf), k))
+
+    queries = tables.store(usable.where(is_query).select("vec_id", "numbers")
+                           .mapInPandas(with_floor, "vec_id long, numbers array<long>, known double"))
     for r in range(rounds):
         own = queries.where(F.pmod(F.xxhash64("vec_id", F.lit("round")), F.lit(rounds)) == r).toPandas()
-        exact = _matrix(own["numbers"], width)
-        search = Search(own["vec_id"].to_numpy(np.int64), exact, rotation, exact @ rotation, cuts, k,
-                        np.full(len(own), -np.inf))
-        first = search_part(search, longest_ids, longest)
-        full = np.flatnonzero(np.bincount(first[0], minlength=len(own)) == k)
-        search.known[full] = first[2][np.searchsorted(first[0], full, side="right") - 1]
-        sent = spark.sparkContext.broadcast(search)
+        sent = spark.sparkContext.broadcast(prepared(own["vec_id"].to_numpy(np.int64), own["numbers"], own["known"].to_numpy(), rotation))
 
         def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for pdf in batches:
@@ -152,4 +172,5 @@ def top_inner_products(spark: SparkSession, vectors: DataFrame, is_query: Column
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
             "query_id", "rank", "vec_id", "score").write.parquet(f"{tables.folder}/found/round={r}")
+        sent.destroy()
     return spark.read.parquet(f"{tables.folder}/found").drop("round")

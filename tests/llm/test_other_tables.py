@@ -1,6 +1,7 @@
 """Vector search, chat rendering and the URL filter on small made-up rows."""
 
 import random
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -35,6 +36,19 @@ def test_search_of_few_or_no_vectors(spark):
     assert vector_search.top_inner_products(spark, df.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_search_memory_does_not_grow_with_the_pairs():
+    numbers = np.random.default_rng(0).integers(-128, 128, (5024, 16))
+    queries, vectors = numbers[:4000], numbers[4000:]
+    search = vector_search.Search(np.arange(4000), queries, np.eye(16), queries.astype(float), [4, 8, 16], 5, np.full(4000, -np.inf))
+    tracemalloc.start()
+    found = vector_search.search_part(search, np.arange(4000, 5024), vectors)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    scores = np.sort(queries @ vectors.T, axis=1)[:, :-6:-1]
+    assert np.array_equal(found[2].reshape(4000, 5), scores)
+    assert peak < 100_000_000
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 3, "ann", None),
              (1, 2, "bob", "Hello"), (1, None, None, "late"), (2, 0, "system", "alone"), (None, 0, "ann", "lost")]
