@@ -1,9 +1,10 @@
 """Neighbours and ranks within a key's time-ordered sequence, safe against hot keys.
 
 A plain ``lead``/``lag``/``rank`` window partitioned by key sends every row of a key to one task;
-one corporate card can carry a tenth of all transactions. Here the window runs per key and time
-bucket (five minutes by default), and only one summary row per key and bucket (its first or last row,
-or its row count) goes through a second, per-key window. Results equal the plain window's.
+one corporate card can carry a tenth of all transactions. Here the rows of a busy key are cut into time
+buckets (five minutes by default): the window runs per key and bucket, and only one summary row per
+bucket (its first or last row, or its row count) goes through a second, per-key window. All other keys
+have a single bucket and need no summary, so their rows are shuffled once. Results equal the plain window's.
 """
 
 from __future__ import annotations
@@ -19,10 +20,19 @@ BUCKET_SECONDS = 300
 _NULL_BUCKET = 2 ** 62
 
 
+# Keys are counted in this many groups; those of a group with more than BUSY_ROWS rows are taken as busy.
+KEY_GROUPS = 1 << 16
+BUSY_ROWS = 20_000
+
+
 def _bucketed(df: DataFrame, key: str, ts: str, bucket_seconds: int) -> DataFrame:
-    return (df.withColumn("_k", group_key(key))
-            .withColumn("_b", F.coalesce(F.floor(epoch_seconds(ts) / F.lit(bucket_seconds)),
-                                         F.lit(_NULL_BUCKET))))
+    """Adds ``_k``, the key, ``_busy``, true for busy keys and else NULL, and ``_b``, the bucket."""
+    keyed = df.withColumn("_k", group_key(key)).withColumn("_g", F.pmod(F.hash("_k"), F.lit(KEY_GROUPS)))
+    busy = (keyed.groupBy("_g").agg(F.count("*").alias("_n")).where(F.col("_n") > BUSY_ROWS)
+            .select("_g", F.lit(True).alias("_busy")))
+    bucket = F.coalesce(F.floor(epoch_seconds(ts) / F.lit(bucket_seconds)), F.lit(_NULL_BUCKET))
+    return (keyed.join(F.broadcast(busy), "_g", "left").drop("_g")
+            .withColumn("_b", F.when(F.col("_busy"), bucket).otherwise(F.lit(0))))
 
 
 def add_neighbour(df: DataFrame, key: str, order: list[str], carry: list[str], direction: str,
@@ -39,10 +49,10 @@ def add_neighbour(df: DataFrame, key: str, order: list[str], carry: list[str], d
     names = [*order, *[c for c in carry if c not in order]]
     row = F.struct(*[F.col(c).alias(f"_f{i}") for i, c in enumerate(names)])
     shift = F.lag if prev else F.lead
-    w_in = Window.partitionBy("_k", "_b").orderBy(*[F.col(c).asc() for c in order])
+    w_in = Window.partitionBy("_k", "_b").orderBy(F.col(ts).asc_nulls_last(), *order[1:])
     b = b.withColumn("_in", shift(row, 1).over(w_in))
     edge = (F.max if prev else F.min)(row).alias("_edge")
-    summary = b.groupBy("_k", "_b").agg(edge)
+    summary = b.where("_busy").groupBy("_k", "_b").agg(edge)
     w_b = Window.partitionBy("_k").orderBy(F.col("_b").asc())
     summary = summary.select("_k", "_b", shift("_edge", 1).over(w_b).alias("_adj"))
     j = _join_buckets(b, summary)
@@ -61,9 +71,9 @@ def add_rank(df: DataFrame, key: str, ts: str, out: str = "num",
     (SQL ``rank()`` ordered by ``ts``; equal times share a rank and the next rank skips)."""
     b = _bucketed(df, key, ts, bucket_seconds)
     b = b.withColumn("_r", F.rank().over(Window.partitionBy("_k", "_b").orderBy(F.col(ts).asc_nulls_last())))
-    counts = b.groupBy("_k", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    counts = b.where("_busy").groupBy("_k", "_b").agg(F.count(F.lit(1)).alias("_n"))
     w_b = (Window.partitionBy("_k").orderBy(F.col("_b").asc())
            .rowsBetween(Window.unboundedPreceding, -1))
-    before = counts.select("_k", "_b", F.coalesce(F.sum("_n").over(w_b), F.lit(0)).alias("_before"))
+    before = counts.select("_k", "_b", F.sum("_n").over(w_b).alias("_before"))
     j = _join_buckets(b, before)
-    return j.select(*df.columns, (F.col("_before") + F.col("_r")).cast("int").alias(out))
+    return j.select(*df.columns, (F.coalesce("_before", F.lit(0)) + F.col("_r")).cast("int").alias(out))

@@ -3,13 +3,21 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cardwatch.operators import sequences
 from cardwatch.operators.sequences import add_neighbour, add_rank
 from tests.helpers import bag
 
 
+@pytest.fixture(params=[100, 20_000], ids=["busy key in buckets", "no busy key"], autouse=True)
+def busy_rows(request, monkeypatch):
+    monkeypatch.setattr(sequences, "BUSY_ROWS", request.param)
+    return request.param
+
+
 def events(spark):
     rnd = random.Random(3)
     base = dt.datetime(2025, 2, 1)
@@ -37,3 +45,10 @@ def test_rank_equals_plain_rank(spark):
     plain = df.select("id", F.rank().over(Window.partitionBy("k").orderBy(F.col("t").asc_nulls_last())).alias("r"))
     got = add_rank(df, "k", "t", bucket_seconds=3600).select("id", "num")
     assert bag(got.collect()) == bag(plain.collect())
+
+
+def test_only_busy_keys_are_cut_into_buckets(spark, busy_rows):
+    buckets = {r["_k"]: r["n"] for r in sequences._bucketed(events(spark), "k", "t", 1800).groupBy("_k")
+               .agg(F.count_distinct("_b").alias("n")).collect()}
+    assert {k for k, n in buckets.items() if n > 1} == ({"Vhot"} if busy_rows == 100 else set())
+    assert set(buckets) == {"Va", "Vb", "Vhot", "N"}
