@@ -115,3 +115,10 @@ def test_a_day_is_refused_if_lines_conflict_on_another(spark, small_tables):
     faulty._tables["feed_transactions"] = lines.unionByName(twice)
     with pytest.raises(Exception, match="different lines with one trans_id"):
         faulty.transactions(between=day)
+
+
+def test_appending_goes_through_the_feed_once(spark, small_tables, monkeypatch):
+    read = []
+    monkeypatch.setattr(TableInputs, "read_files", lambda self, kind, names, f=TableInputs.read_files: read.append(kind) or f(self, kind, names))
+    jobs.append_sink(spark, small_tables)
+    assert read == ["transactions"]
