@@ -117,6 +117,16 @@ def test_a_day_is_refused_if_lines_conflict_on_another(spark, small_tables):
         faulty.transactions(between=day)
 
 
+def test_transactions_are_joined_without_being_written_first(spark, small_tables):
+    inputs = TableInputs(spark, small_tables)
+    assert inputs.enriched().count() == duckdb_rows(small_tables, "SELECT count(DISTINCT trans_id) FROM feed_transactions")[0][0]
+    assert not [key for key in inputs._derived if key[:2] == ("stored", "transactions")]
+    # Made up for the test: an amount that is no number fails also where nobody asks for amounts.
+    inputs._tables["feed_transactions"] = inputs.table("feed_transactions").withColumn("amt", F.lit("much"))
+    with pytest.raises(Exception, match="unreadable amount"):
+        inputs.enriched().select("trans_id").collect()
+
+
 def test_appending_goes_through_the_feed_once(spark, small_tables, monkeypatch):
     read = []
     monkeypatch.setattr(TableInputs, "read_files", lambda self, kind, names, f=TableInputs.read_files: read.append(kind) or f(self, kind, names))
