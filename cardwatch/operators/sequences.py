@@ -27,7 +27,8 @@ BUSY_ROWS = 20_000
 
 def _bucketed(df: DataFrame, key: str, ts: str, bucket_seconds: int) -> DataFrame:
     """Adds ``_k``, the key, ``_busy``, true for busy keys and else NULL, and ``_b``, the bucket."""
-    keyed = df.withColumn("_k", group_key(key)).withColumn("_g", F.pmod(F.hash("_k"), F.lit(KEY_GROUPS)))
+    # ``_k`` stands for the key until :func:`_with_key` restores it, so that the key is shuffled once.
+    keyed = df.withColumn("_k", group_key(key)).drop(key).withColumn("_g", F.pmod(F.hash("_k"), F.lit(KEY_GROUPS)))
     busy = (keyed.groupBy("_g").agg(F.count("*").alias("_n")).where(F.col("_n") > BUSY_ROWS)
             .select("_g", F.lit(True).alias("_busy")))
     bucket = F.coalesce(F.floor(epoch_seconds(ts) / F.lit(bucket_seconds)), F.lit(_NULL_BUCKET))
@@ -35,6 +36,12 @@ def _bucketed(df: DataFrame, key: str, ts: str, bucket_seconds: int) -> DataFram
             .withColumn("_b", F.when(F.col("_busy"), bucket).otherwise(F.lit(0))))
 
 
+def _with_key(rows: DataFrame, df: DataFrame, key: str) -> DataFrame:
+    """The rows with ``key`` as it is in ``df``."""
+    text = F.when(F.col("_k") != "N", F.expr("substring(_k, 2)"))
+    return rows.withColumn(key, text.cast(df.schema[key].dataType))
+
+
 def add_neighbour(df: DataFrame, key: str, order: list[str], carry: list[str], direction: str,
                   prefix: str, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Adds ``prefix + c`` for each ``c`` in ``carry``: the values of the previous (``direction=
@@ -55,7 +62,7 @@ def add_neighbour(df: DataFrame, key: str, order: list[str], carry: list[str], d
     summary = b.where("_busy").groupBy("_k", "_b").agg(edge)
     w_b = Window.partitionBy("_k").orderBy(F.col("_b").asc())
     summary = summary.select("_k", "_b", shift("_edge", 1).over(w_b).alias("_adj"))
-    j = _join_buckets(b, summary)
+    j = _with_key(_join_buckets(b, summary), df, key)
     nb = F.coalesce(F.col("_in"), F.col("_adj"))
     return j.select(*df.columns, *[nb[f"_f{names.index(c)}"].alias(prefix + c) for c in carry])
 
@@ -75,5 +82,5 @@ def add_rank(df: DataFrame, key: str, ts: str, out: str = "num",
     w_b = (Window.partitionBy("_k").orderBy(F.col("_b").asc())
            .rowsBetween(Window.unboundedPreceding, -1))
     before = counts.select("_k", "_b", F.sum("_n").over(w_b).alias("_before"))
-    j = _join_buckets(b, before)
+    j = _with_key(_join_buckets(b, before), df, key)
     return j.select(*df.columns, (F.coalesce("_before", F.lit(0)) + F.col("_r")).cast("int").alias(out))

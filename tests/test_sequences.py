@@ -52,3 +52,12 @@ def test_only_busy_keys_are_cut_into_buckets(spark, busy_rows):
                .agg(F.count_distinct("_b").alias("n")).collect()}
     assert {k for k, n in buckets.items() if n > 1} == ({"Vhot"} if busy_rows == 100 else set())
     assert set(buckets) == {"Va", "Vb", "Vhot", "N"}
+
+
+def test_the_key_is_shuffled_once_and_keeps_its_type(spark):
+    df = spark.createDataFrame([(1, 7), (2, 7), (3, None), (4, None)], "id int, k bigint").withColumn(
+        "t", F.timestamp_add("SECOND", "id", F.lit(dt.datetime(2025, 2, 1)).cast("timestamp_ntz")))
+    assert "k" not in sequences._bucketed(df, "k", "t", 300).columns
+    for out in (add_rank(df, "k", "t"), add_neighbour(df, "k", ["t", "id"], ["id"], "prev", "prev_")):
+        assert out.schema["k"].dataType == df.schema["k"].dataType
+        assert bag(out.select("id", "k").collect()) == bag(df.select("id", "k").collect())
