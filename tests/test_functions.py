@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.functions import (amount, day_start, file_day_or_null, full_name, gap_seconds, minute_field,
-                                 text_time, trim_key, try_amount)
+                                 text_time, trim_key, try_amount, try_text_time)
 
 
 def test_amounts_round_half_away_from_zero(spark):
@@ -41,6 +41,18 @@ def test_file_day_or_null(spark):
     assert got == [dt.datetime(2025, 2, 15), None, None]
 
 
+def test_the_date_of_a_file_name_is_the_first_eight_digits_standing_alone(spark):
+    names = ["a_123456789_01022025_02022025.txt", "2025-02-01", "", None]
+    df = spark.createDataFrame([(n,) for n in names], "n string")
+    assert [r[0] for r in df.select(file_day_or_null("n")).collect()] == [dt.datetime(2025, 2, 1), None, None, None]
+
+
+def test_try_text_time_takes_only_what_text_time_reads(spark):
+    texts = ["2025-02-15 10:00:59", "2025-02-15 10:00:60", "2025-02-30 10:00:00", "2025-02-15", "2025-02-15 24:00:00", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(try_text_time("t")).collect()] == [dt.datetime(2025, 2, 15, 10, 0, 59), *[None] * 5]
+
+
 def test_full_name_keeps_two_blanks_and_trim_key(spark):
     df = spark.createDataFrame([("A", "B", None, " 4276 0000 ")], "l string, f string, p string, c string")
     r = df.select(full_name("l", "f", "p"), trim_key("c")).collect()[0]
