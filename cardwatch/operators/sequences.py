@@ -57,14 +57,16 @@ def add_neighbour(df: DataFrame, key: str, order: list[str], carry: list[str], d
     row = F.struct(*[F.col(c).alias(f"_f{i}") for i, c in enumerate(names)])
     shift = F.lag if prev else F.lead
     w_in = Window.partitionBy("_k", "_b").orderBy(F.col(ts).asc_nulls_last(), *order[1:])
-    b = b.withColumn("_in", shift(row, 1).over(w_in))
+    # Column by column: a struct of them would be built before the shuffle and go through it as well.
+    b = b.select("*", shift(F.lit(True), 1).over(w_in).alias("_found"),
+                 *[shift(c, 1).over(w_in).alias(f"_in{i}") for i, c in enumerate(carry)])
     edge = (F.max if prev else F.min)(row).alias("_edge")
     summary = b.where("_busy").groupBy("_k", "_b").agg(edge)
     w_b = Window.partitionBy("_k").orderBy(F.col("_b").asc())
     summary = summary.select("_k", "_b", shift("_edge", 1).over(w_b).alias("_adj"))
     j = _with_key(_join_buckets(b, summary), df, key)
-    nb = F.coalesce(F.col("_in"), F.col("_adj"))
-    return j.select(*df.columns, *[nb[f"_f{names.index(c)}"].alias(prefix + c) for c in carry])
+    return j.select(*df.columns, *[F.when(F.col("_found"), F.col(f"_in{i}")).otherwise(F.col("_adj")[f"_f{names.index(c)}"])
+                                   .alias(prefix + c) for i, c in enumerate(carry)])
 
 
 def _join_buckets(rows: DataFrame, summary: DataFrame) -> DataFrame:
@@ -73,9 +75,16 @@ def _join_buckets(rows: DataFrame, summary: DataFrame) -> DataFrame:
 
 
 def add_rank(df: DataFrame, key: str, ts: str, out: str = "num",
-             bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+             bucket_seconds: int = BUCKET_SECONDS, last: int | None = None) -> DataFrame:
     """Adds ``out``: 1 plus the number of rows of the same ``key`` with a strictly earlier ``ts``
-    (SQL ``rank()`` ordered by ``ts``; equal times share a rank and the next rank skips)."""
+    (SQL ``rank()`` ordered by ``ts``; equal times share a rank and the next rank skips).
+
+    With ``last``, only the rows up to that rank are returned. Spark then leaves out all later ones before
+    the shuffle, so a busy key needs no buckets and ``df`` is read once.
+    """
+    if last is not None:
+        in_order = Window.partitionBy(key).orderBy(F.col(ts).asc_nulls_last())
+        return df.withColumn(out, F.rank().over(in_order)).where(F.col(out) <= last)
     b = _bucketed(df, key, ts, bucket_seconds)
     b = b.withColumn("_r", F.rank().over(Window.partitionBy("_k", "_b").orderBy(F.col(ts).asc_nulls_last())))
     counts = b.where("_busy").groupBy("_k", "_b").agg(F.count(F.lit(1)).alias("_n"))

@@ -61,3 +61,16 @@ def test_the_key_is_shuffled_once_and_keeps_its_type(spark):
     for out in (add_rank(df, "k", "t"), add_neighbour(df, "k", ["t", "id"], ["id"], "prev", "prev_")):
         assert out.schema["k"].dataType == df.schema["k"].dataType
         assert bag(out.select("id", "k").collect()) == bag(df.select("id", "k").collect())
+
+
+def test_each_column_is_shuffled_once_for_the_neighbours(spark):
+    plan = add_neighbour(events(spark), "k", ["t", "id"], ["city", "t"], "prev", "prev_")._jdf.queryExecution().optimizedPlan().toString()
+    assert "lag(city" in plan and "_w0" not in plan
+
+
+def test_the_first_ranks_equal_plain_ranks_and_leave_the_rest_out_before_the_shuffle(spark):
+    df = events(spark)
+    plain = df.select("id", F.rank().over(Window.partitionBy("k").orderBy(F.col("t").asc_nulls_last())).alias("r")).where("r <= 3")
+    got = add_rank(df, "k", "t", last=3)
+    assert bag(got.select("id", "num").collect()) == bag(plain.collect())
+    assert "WindowGroupLimit" in got._jdf.queryExecution().executedPlan().toString()
