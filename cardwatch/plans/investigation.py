@@ -14,7 +14,7 @@ from cardwatch.functions import day_start
 from cardwatch.operators import facts, fraud
 from cardwatch.operators.groups import connected_groups
 from cardwatch.operators.reconcile import differences
-from cardwatch.plans.inputs import DEFAULT_RUN_TS, TableInputs, as_day
+from cardwatch.plans.inputs import DEFAULT_RUN_TS, PLACED, TableInputs, as_day
 from cardwatch.session import new_job_folder
 from cardwatch.sources import sinks
 
@@ -75,9 +75,8 @@ def daily_report_changes(spark: SparkSession, tables_dir: str, first_day: str =
     """
     inputs = TableInputs(spark, tables_dir)
     first, last = as_day(first_day), as_day(last_day)
-    transactions = inputs.stored(("dated_transactions",), lambda: facts.first_transactions(inputs.feed("transactions")))
     enriched = inputs.stored(("dated_enriched",), lambda: inputs.enriched(
-        run_ts=DEFAULT_RUN_TS, facts=transactions, extra=["file_day"]))
+        run_ts=DEFAULT_RUN_TS, facts=facts.first_transactions(inputs.feed("transactions"), PLACED), extra=["file_day"]))
     blacklist = inputs.stored(("dated_blacklist",), lambda: facts.first_blacklist_entries(inputs.feed("blacklist")))
     return fraud.report_changes(fraud.first_fraud_report(enriched, blacklist, first, last),
                                 fraud.fraud_report(enriched, blacklist, first, last))
