@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.constants import CITY_HOP_MAX_GAP_SECONDS
 from cardwatch.operators.fraud import city_hops, needed_for
-from cardwatch.operators.joins import join_point_in_time
+from cardwatch.operators.joins import card_timeline, join_timeline
 from cardwatch.session import path_exists
 from cardwatch.streaming.ingest import ingest_transaction_files, read_ingested
 
@@ -44,16 +44,28 @@ def touched_days(new_rows: DataFrame) -> list[_dt.datetime]:
 def run_city_hop_alerts(spark: SparkSession, landing_dir: str, work_dir: str, cards: DataFrame,
                         accounts: DataFrame, clients: DataFrame, terminals: DataFrame,
                         archive_dir: str | None = None, max_files_per_trigger: int | None = None) -> None:
-    """Consume the files now in ``landing_dir`` and bring the alert table up to date, then stop."""
+    """Consume the files now in ``landing_dir`` and bring the alert table up to date, then stop.
+
+    Who held a card when is worked out once, with the first batch, and stored for the others.
+    """
     fact_path = f"{work_dir}/transactions"
     alerts_path = f"{work_dir}/alerts"
+    held: list[str] = []
+
+    def holders(s: SparkSession, batch_id: int) -> DataFrame:
+        if not held:
+            path = f"{work_dir}/card_holders/batch={batch_id}"
+            card_timeline(cards, accounts, clients).select("card_num", "start", "end", "client_id", "passport_num") \
+                .filter(F.col("passport_num").isNotNull()).write.mode("overwrite").parquet(path)
+            held.append(path)
+        return s.read.parquet(held[0])
 
     def refresh(new_rows: DataFrame, batch_id: int) -> None:
         days = touched_days(new_rows)
         if not days:
             return
         s = new_rows.sparkSession
-        enriched = join_point_in_time(read_ingested(s, fact_path).filter(needed_for(days)), cards, accounts, clients, terminals)
+        enriched = join_timeline(read_ingested(s, fact_path).filter(needed_for(days)), holders(s, batch_id), terminals)
         staging = f"{work_dir}/alert_staging/batch={batch_id}"
         alerts_for_days(enriched, days).withColumn("day", F.to_date("event_dt")) \
             .write.mode("overwrite").parquet(staging)

@@ -44,6 +44,18 @@ def test_city_hop_pairs_each_transaction_with_its_predecessor(spark):
                 ("2025-02-10 12:00:00", "A")) == []
 
 
+def test_city_hops_reads_its_input_once_and_pairs_across_stretches(spark, tmp_path):
+    rows = [("1", "2025-02-10 05:10:00", "P1", "A", None, None), ("2", "2025-02-10 05:50:00", "P1", "B", None, None),
+            ("3", "2025-02-10 06:00:00", "P1", "A", None, None), ("4", "2025-02-10 06:40:00", "P1", "B", None, None),
+            ("5", "2025-02-10 23:59:59", "P1", "A", None, None), ("6", "2025-02-11 00:59:58", "P1", "B", None, None),
+            ("7", "2025-02-11 05:59:59", "P1", "A", None, None), ("8", "2025-02-11 06:59:59", "P1", "B", None, None)]
+    tx(spark, rows).write.parquet(f"{tmp_path}/enriched")
+    found = fraud.city_hops(spark.read.parquet(f"{tmp_path}/enriched"))
+    pairs = sorted((r["trans_id"], r["prev_trans_id"], r["prev_city"]) for r in found.collect())
+    assert pairs == [("2", "1", "A"), ("3", "2", "B"), ("4", "3", "A"), ("6", "5", "A")]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
+
+
 def test_passport_and_contract_boundaries(spark):
     rows = [("1", "2025-02-10 09:00:00", "P1", "A", D, None),                          # valid to D
             ("2", "2025-02-10 09:00:00", "P2", "A", D - dt.timedelta(days=1), None),   # expired
